@@ -9,17 +9,16 @@ next item equal to it, or to the end of the sequence. ``N(a, b)`` counts how oft
 Plan shape: windows are computed inside each row with array expressions (no shuffle,
 O(n log n) per sequence), pairs are generated and counted with a partial aggregate in
 the same task, and one exchange on ``(item, neighbor)`` finishes the counts. Per-item
-totals come from the counts (one partial row per item and task); joining them back is
-left to adaptive execution, which broadcasts the totals only after measuring them and
-otherwise splits a skewed item's partition.
+totals are a window sum over the counted pairs, whose groups are bounded by the
+vocabulary.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqstats.functions.arrays import count_map, forward_windows
+from seqstats.functions.arrays import count_map, forward_windows, let
 from seqstats.functions.text import split_items, words
 
 
@@ -93,10 +92,16 @@ def item_marginals(counts: DataFrame, keys: list[str] | None = None) -> DataFram
 
 def pair_frequencies_from_counts(counts: DataFrame,
                                  keys: list[str] | None = None) -> DataFrame:
-    """Add ``total`` and ``freq = n / total`` to pair counts."""
+    """Add ``total`` and ``freq = n / total`` to pair counts.
+
+    The total is a window sum over each item's counted pairs: one exchange of the
+    counts by item, no second pass over the pairs. An item's window group holds one
+    row per distinct neighbor, so its size is bounded by the vocabulary rather than
+    by the number of occurrences, even for the most frequent item.
+    """
     keys = keys or []
-    totals = item_marginals(counts, keys)
-    return (counts.join(totals, [*keys, "item"])
+    by_item = Window.partitionBy(*keys, "item")
+    return (counts.withColumn("total", F.sum("n").over(by_item))
                   .select(*keys, "item", "neighbor", "n", "total",
                           (F.col("n").cast("double") / F.col("total")).alias("freq")))
 
@@ -137,14 +142,18 @@ def counts_to_stripes(counts: DataFrame, keys: list[str], value: str = "n",
 
 
 def normalize_stripes(df: DataFrame, stripe: str = "stripe", out: str | None = None) -> DataFrame:
-    """Divide each map by the sum of its own values (maps of doubles summing to 1)."""
+    """Divide each map by the sum of its own values (maps of doubles summing to 1).
+
+    The sum is bound once per map with :func:`let`; written as a separate column it
+    would be inlined into the per-entry lambda and recomputed for every entry.
+    """
     out = out or stripe
-    total = F.aggregate(F.map_values(F.col(stripe)), F.lit(0).cast("bigint"),
-                        lambda acc, x: acc + x)
-    return (df.withColumn("_total", total)
-              .withColumn(out, F.transform_values(
-                  F.col(stripe), lambda k, v: v.cast("double") / F.col("_total")))
-              .drop("_total"))
+
+    def scale(m):
+        total = F.aggregate(F.map_values(m), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+        return let(total, lambda t: F.transform_values(m, lambda k, v: v.cast("double") / t))
+
+    return df.withColumn(out, let(F.col(stripe), scale))
 
 
 def pairs_to_stripes(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
