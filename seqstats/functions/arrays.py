@@ -35,10 +35,10 @@ def next_equal_positions(items: Column) -> Column:
                 e["i"].alias("i"),
                 F.when((k + 1 < n) & (F.element_at(s, k + 2)["v"] == e["v"]),
                        F.element_at(s, k + 2)["i"]).otherwise(n).alias("nxt")))
-        return F.transform(F.array_sort(succ), lambda e: e["nxt"])
+        return F.transform(F.sort_array(succ), lambda e: e["nxt"])
 
     return let(items, lambda xs: let(
-        F.array_sort(F.transform(xs, lambda x, i: F.struct(x.alias("v"), i.alias("i")))),
+        F.sort_array(F.transform(xs, lambda x, i: F.struct(x.alias("v"), i.alias("i")))),
         lambda s: from_sorted(xs, s)))
 
 
@@ -76,4 +76,4 @@ def count_map(values: Column) -> Column:
                 ((F.when(r + 1 < F.size(st), F.element_at(st, r + 2)).otherwise(n)) - p)
                 .cast("bigint").alias("value")))))
 
-    return let(F.array_sort(values), runs)
+    return let(F.sort_array(values), runs)

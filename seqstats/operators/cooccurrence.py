@@ -137,7 +137,7 @@ def counts_to_stripes(counts: DataFrame, keys: list[str], value: str = "n",
                       out: str = "stripe") -> DataFrame:
     """Fold ``(keys, neighbor, value)`` rows into one map per key, entries sorted."""
     return (counts.groupBy(*keys)
-                  .agg(F.map_from_entries(F.array_sort(F.collect_list(
+                  .agg(F.map_from_entries(F.sort_array(F.collect_list(
                       F.struct(F.col("neighbor"), F.col(value))))).alias(out)))
 
 

@@ -120,7 +120,7 @@ def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> Data
                .transform(weblog.with_request_path)
                .filter(F.col("event_time").isNotNull() & F.col("path").isNotNull()))
     records = (entries.groupBy("host", F.to_date("event_time").alias("day"))
-               .agg(F.array_sort(F.collect_list(F.struct("event_time", "entry_id", "path")))
+               .agg(F.sort_array(F.collect_list(F.struct("event_time", "entry_id", "path")))
                     .alias("visits"))
                .select(F.transform("visits", lambda v: v["path"]).alias("items")))
     return co.pair_frequencies(records)
