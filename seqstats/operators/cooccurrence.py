@@ -84,6 +84,28 @@ def pair_counts(df: DataFrame, items: str = "items", keys: list[str] | None = No
             .groupBy(*keys, "item", "neighbor").agg(F.count(F.lit(1)).alias("n")))
 
 
+def pair_counts_from_events(events: DataFrame, record_keys: list[str], order_cols: list[str],
+                            item: str = "item") -> DataFrame:
+    """``N(item, neighbor)`` for sequences stored as one row per element.
+
+    For records too long to hold in one row (say, every request of a busy host in a
+    day). Within a record, ``b`` falls in the window of ``a``'s last occurrence before
+    it exactly when ``a`` occurred earlier, so ``N(a, b)`` is the number of occurrences
+    of ``b`` after the first occurrence of ``a``. That is an equi-join of each item's
+    first occurrence with the record's elements on the record keys plus an order
+    condition: no per-record list is built, the first-occurrence side of a record
+    holds one row per distinct item, and adaptive execution can split a very large
+    record's partition of the element side over several tasks.
+    """
+    order = F.struct(*[F.col(c) for c in order_cols])
+    elements = events.select(*record_keys, order.alias("_o"), F.col(item).alias("neighbor"))
+    first = (events.groupBy(*record_keys, F.col(item).alias("item"))
+                   .agg(F.min(order).alias("_f")))
+    pairs = (elements.join(first, record_keys)
+                     .where((F.col("_o") > F.col("_f")) & (F.col("neighbor") != F.col("item"))))
+    return pairs.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+
+
 def item_marginals(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per item: ``total`` = sum of its pair counts (neighbors, not occurrences)."""
     keys = keys or []

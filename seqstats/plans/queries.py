@@ -119,11 +119,11 @@ def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> Data
                .transform(weblog.with_event_time)
                .transform(weblog.with_request_path)
                .filter(F.col("event_time").isNotNull() & F.col("path").isNotNull()))
-    records = (entries.groupBy("host", F.to_date("event_time").alias("day"))
-               .agg(F.sort_array(F.collect_list(F.struct("event_time", "entry_id", "path")))
-                    .alias("visits"))
-               .select(F.transform("visits", lambda v: v["path"]).alias("items")))
-    return co.pair_frequencies(records)
+    visits = entries.select("host", F.to_date("event_time").alias("day"), "event_time",
+                            "entry_id", "path")
+    counts = co.pair_counts_from_events(visits, ["host", "day"], ["event_time", "entry_id"],
+                                        "path")
+    return co.pair_frequencies_from_counts(counts)
 
 
 def size_summaries_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,8 +198,7 @@ def word_cooccurrence_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_cooccurrence_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole word co-occurrence job: one stripe report line per word."""
     out = new_work_dir(spark, "word_cooccurrence_report")
-    stripes = jobs.stripe_frequency_job(tables.prose_lines(spark, base_dir), out,
-                                        word_items=True)
+    jobs.stripe_frequency_job(tables.prose_lines(spark, base_dir), out, word_items=True)
     return read_kv_text(spark, f"{out}/text")
 
 

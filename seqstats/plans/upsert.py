@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqstats.plans.store import read_if_exists
+from seqstats.plans.store import materialize, read_if_exists
 
 LEDGER_SCHEMA = "batch string, version bigint"
 
@@ -68,11 +68,15 @@ class UpsertStore:
         if ledger is not None:
             pending = pending.join(ledger.select(F.col("batch").alias("_batch")), "_batch",
                                    "left_anti")
-        new_batches = pending.select("_batch").distinct()
-        if new_batches.isEmpty():
-            return False
-        delta = pending.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         version = self.committed_version() + 1
+        # The new batches, summed per batch and key, are computed once and staged; the
+        # snapshot and the ledger rows are both derived from the staged table.
+        staged = materialize(
+            pending.groupBy("_batch", *self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]),
+            f"{self.path}/staging/v={version:08d}")
+        if staged.isEmpty():
+            return False
+        delta = staged.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
         current = self.table()
         if current is None:
             merged = delta
@@ -82,7 +86,7 @@ class UpsertStore:
                 (F.coalesce(F.col(f"cur.{m}"), F.lit(0)) + F.coalesce(F.col(f"new.{m}"), F.lit(0)))
                 .alias(m) for m in self.measures])
         merged.write.mode("overwrite").parquet(self._version_path(version))
-        (new_batches.select(F.col("_batch").alias("batch"),
-                            F.lit(version).cast("bigint").alias("version"))
-                    .write.mode("append").parquet(self.ledger_path))
+        (staged.select(F.col("_batch").alias("batch")).distinct()
+               .select("batch", F.lit(version).cast("bigint").alias("version"))
+               .write.mode("append").parquet(self.ledger_path))
         return True

@@ -129,8 +129,7 @@ def log_parse(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_di
     entries = _dedup_log(read_stream(spark, source_dir, "weblog_lines", max_files_per_trigger))
     classified = weblog.classify_lines(entries).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "parsed").otherwise("quarantine"))
-    _start(classified, checkpoint_dir, split_writer(sink_dir, "outcome",
-                                                    ["parsed", "quarantine"]), mode="append")
+    _start(classified, checkpoint_dir, split_writer(sink_dir, "outcome"), mode="append")
 
 
 def log_parse_result(spark: SparkSession, sink_dir: str) -> tuple[DataFrame, DataFrame]:

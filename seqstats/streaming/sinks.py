@@ -20,9 +20,9 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def split_writer(path: str, column: str, outcomes: list[str]) -> Callable[[DataFrame, int], None]:
-    """Write each micro-batch into ``<path>/<outcome>/batch_id=<id>`` per outcome value
-    in one pass (partitioned write), replacing that batch's folders on replay."""
+def split_writer(path: str, column: str) -> Callable[[DataFrame, int], None]:
+    """Write each micro-batch into ``<path>/<column>=<value>/batch_id=<id>`` for every
+    value of ``column`` in one pass, replacing that batch's folders on replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -64,3 +64,14 @@ def test_long_sequence_matches_definition(spark):
     seqs = [[f"i{rnd.randint(0, 40)}" for _ in range(800)], [f"w{k}" for k in range(300)]]
     got = {(r[0], r[1]): r[2] for r in rows(co.pair_counts(_seqs(spark, seqs)))}
     assert got == dict(brute.pair_counts(seqs))
+
+
+@SETTINGS
+@given(seqs=sequences)
+def test_event_row_counts_match_definition(spark, seqs):
+    events = spark.createDataFrame(
+        [(i, p, x) for i, s in enumerate(seqs) for p, x in enumerate(s)],
+        "record_id long, pos int, item string")
+    got = {(r[0], r[1]): r[2] for r in rows(
+        co.pair_counts_from_events(events, ["record_id"], ["pos"], "item"))}
+    assert got == dict(brute.pair_counts(seqs))
