@@ -15,12 +15,17 @@ from seqstats.functions.logs import (event_time, host_of, log_fields, parse_line
 
 
 def dedup_entries(df: DataFrame, id_col: str = "entry_id") -> DataFrame:
-    """Keep one row per delivered entry id (redelivered copies repeat the whole row).
+    """Keep one row per delivered entry id.
 
-    Planned as a partial + final aggregate on the id: copies that meet in one task are
-    merged before the shuffle.
+    A redelivered copy repeats the whole row, so the distinct rows of the selected
+    columns (which must include ``id_col``) are exactly the entries. Grouping by all
+    columns keeps the plan a hash aggregate with a partial step before the shuffle;
+    keeping one row per id with ``first`` of string columns would plan a sort-based
+    aggregate that sorts every line.
     """
-    return df.dropDuplicates([id_col])
+    if id_col not in df.columns:
+        raise ValueError(f"{id_col} must be among the columns to deduplicate")
+    return df.distinct()
 
 
 def extract_log_fields(df: DataFrame, line: str = "line") -> DataFrame:
