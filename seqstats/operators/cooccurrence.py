@@ -22,18 +22,20 @@ from seqstats.functions.arrays import count_map, forward_windows, let
 from seqstats.functions.text import split_items, words
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the input has fewer partitions than
-    the cluster has cores.
+def spread(df: DataFrame, per_core: int = 4) -> DataFrame:
+    """Round-robin the rows over ``per_core`` partitions per core when the input has
+    fewer partitions than the cluster has cores.
 
     A small table stored as one Parquet row group is read by a single task, and the
     window and pair generation that follows multiplies its rows; spreading the input
     lines first is a cheap shuffle of raw text that lets every core generate pairs.
-    Large inputs already have many partitions and are left as they are.
+    Several partitions per core keep a few very long sequences, whose pair count grows
+    with the square of their length, from making one task a straggler. Large inputs
+    already have many partitions and are left as they are.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism * per_core)
     return df
 
 
