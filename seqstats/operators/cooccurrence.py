@@ -136,6 +136,17 @@ def pair_frequencies(df: DataFrame, items: str = "items",
     return pair_frequencies_from_counts(pair_counts(df, items, keys), keys)
 
 
+def top_neighbors(freqs: DataFrame, k: int, keys: list[str] | None = None) -> DataFrame:
+    """The ``k`` most frequent neighbors of each item (ties broken by neighbor text),
+    with ``rank`` 1..k. Each item's ranking window holds one row per distinct
+    neighbor, bounded by the vocabulary."""
+    keys = keys or []
+    w = Window.partitionBy(*keys, "item").orderBy(F.col("n").desc(), F.col("neighbor"))
+    return (freqs.withColumn("rank", F.row_number().over(w))
+                 .filter(F.col("rank") <= k)
+                 .select(*keys, "item", "rank", "neighbor", "n", "freq"))
+
+
 def occurrence_stripes(df: DataFrame, items: str = "items",
                        keep: list[str] | None = None) -> DataFrame:
     """One count map per position: ``keep``, ``pos``, ``item``, ``stripe``

@@ -126,6 +126,14 @@ def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> Data
     return co.pair_frequencies_from_counts(counts)
 
 
+def host_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per host and HTTP status of well-formed entries: entries and bytes sent."""
+    entries = weblog.dedup_entries(tables.weblog_lines(spark, base_dir))
+    parsed = weblog.classify_lines(entries).filter(F.col("reason").isNull())
+    return (parsed.groupBy("host", "status")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("total_bytes")))
+
+
 def size_summaries_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact mean response size per host from collectors' hourly summaries."""
     summaries = (weblog.dedup_entries(tables.size_summaries(spark, base_dir), "summary_id")
@@ -181,6 +189,15 @@ def word_count_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.table()
 
 
+def word_document_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per word (runs of ASCII word characters, no empty word): the number of text
+    files it occurs in and its total occurrences."""
+    per_doc = words.word_count(tables.prose_lines(spark, base_dir), keys=["doc_name"])
+    return (per_doc.filter(F.col("word") != "")
+                   .groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"),
+                                        F.sum("n").alias("n")))
+
+
 def _word_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return co.to_word_sequences(tables.prose_lines(spark, base_dir).select("line_id", "line"))
 
@@ -297,6 +314,16 @@ def stripe_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return stripes.select(F.col("item").alias("key"), stripe_text(F.col("stripe")).alias("value"))
 
 
+TOP_K = 3
+
+
+def top_following_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item, its three most frequent neighbors (ties by neighbor text), with
+    counts, frequencies and rank."""
+    freqs = co.pair_frequencies(_sequences(spark, base_dir, keep=["line"]))
+    return co.top_neighbors(freqs, TOP_K)
+
+
 def pair_counts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored co-occurrence counts, merged one source batch at a time."""
     counts = co.pair_counts(_sequences(spark, base_dir, keep=["source"]), keys=["source"])
