@@ -39,18 +39,23 @@ def poisson_resample(df: DataFrame, id_cols: list[str], seed: int = 42,
 
 
 def bootstrap_replicates(sample: DataFrame, keys: list[str], value: str, id_cols: list[str],
-                         replicates: int = 100, seed: int = 42) -> DataFrame:
+                         replicates: int = 100, seed: int = 42,
+                         presence: bool = False) -> DataFrame:
     """Per replicate and key: ``n`` (rows after repetition), ``mean`` and sample
     deviation ``std`` (0 for one row). Keys absent from a replicate have no row.
 
     Each row of ``sample`` is expanded to its ``replicates`` weights in the task that
     reads it; rows with weight k enter the aggregate k times, so the deviation is the
-    numerically stable built-in, not a sum-of-squares formula.
+    numerically stable built-in, not a sum-of-squares formula. With ``presence`` a
+    replicate 0 holding every sample row once is added, which marks every key of the
+    sample in the same aggregation.
     """
+    first = 0 if presence else 1
     reps = (sample.select(*keys, *id_cols, F.col(value).cast("double").alias("_x"))
-            .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(int(replicates))))))
+            .withColumn("replicate", F.explode(F.sequence(F.lit(first), F.lit(int(replicates))))))
     u = uniform(seed, RESAMPLE_TAG, *[F.col(c) for c in id_cols], F.col("replicate"))
-    weighted = reps.withColumn("_w", poisson_draw(u)).filter(F.col("_w") > 0)
+    weight = F.when(F.col("replicate") == 0, F.lit(1)).otherwise(poisson_draw(u))
+    weighted = reps.withColumn("_w", weight).filter(F.col("_w") > 0)
     repeated = weighted.select(*keys, "replicate",
                                F.explode(F.array_repeat(F.col("_x"), F.col("_w"))).alias("_x"))
     return (repeated.groupBy(*keys, "replicate")
@@ -67,16 +72,19 @@ def bootstrap_stats(df: DataFrame, keys: list[str], value: str, id_cols: list[st
     replicate means and deviations per key present in the base sample. With
     ``divisor="all"`` the sums are divided by the number of replicates (a replicate
     missing the key adds 0); with ``divisor="present"`` by the replicates that hold it.
+    The input is read once: the base sample's keys come from a presence replicate in
+    the same aggregation.
     """
     if divisor not in ("all", "present"):
         raise ValueError("divisor must be 'all' or 'present'")
     base = bernoulli_sample(df, id_cols, fraction, seed)
-    reps = bootstrap_replicates(base, keys, value, id_cols, replicates, seed)
     if divisor == "present":
+        reps = bootstrap_replicates(base, keys, value, id_cols, replicates, seed)
         return reps.groupBy(*keys).agg(F.avg("mean").alias("mean"), F.avg("std").alias("std"))
-    sums = reps.groupBy(*keys).agg((F.sum("mean") / replicates).alias("mean"),
-                                   (F.sum("std") / replicates).alias("std"))
-    present = base.select(*keys).distinct()
-    return (present.join(sums, keys, "left")
-                   .select(*keys, F.coalesce("mean", F.lit(0.0)).alias("mean"),
-                           F.coalesce("std", F.lit(0.0)).alias("std")))
+    reps = bootstrap_replicates(base, keys, value, id_cols, replicates, seed, presence=True)
+    resampled = F.col("replicate") > 0
+    return (reps.groupBy(*keys)
+                .agg((F.coalesce(F.sum(F.when(resampled, F.col("mean"))), F.lit(0.0))
+                      / replicates).alias("mean"),
+                     (F.coalesce(F.sum(F.when(resampled, F.col("std"))), F.lit(0.0))
+                      / replicates).alias("std")))

@@ -14,6 +14,7 @@ from seqstats.functions.render import exact_double_text, pair_key, stripe_text
 from seqstats.operators import cooccurrence as co
 from seqstats.operators import sampling, series, weblog, words
 from seqstats.plans import jobs
+from seqstats.plans.store import materialize
 from seqstats.plans.upsert import UpsertStore
 from seqstats.session import new_work_dir
 from seqstats.sources import tables
@@ -119,8 +120,10 @@ def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> Data
                .transform(weblog.with_event_time)
                .transform(weblog.with_request_path)
                .filter(F.col("event_time").isNotNull() & F.col("path").isNotNull()))
-    visits = entries.select("host", F.to_date("event_time").alias("day"), "event_time",
-                            "entry_id", "path")
+    # Both sides of the first-occurrence join read the visits: write them once.
+    visits = materialize(entries.select("host", F.to_date("event_time").alias("day"),
+                                        "event_time", "entry_id", "path"),
+                         new_work_dir(spark, "page_visits"))
     counts = co.pair_counts_from_events(visits, ["host", "day"], ["event_time", "entry_id"],
                                         "path")
     return co.pair_frequencies_from_counts(counts)
