@@ -388,9 +388,15 @@ def distinct_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sorted_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All readings in ascending quarter order."""
+    """All readings in ascending quarter order.
+
+    Ordered by quarter, then line id: with at most five quarters, a range-partitioned
+    sort on the quarter alone could not split a quarter over several partitions, so
+    each sort partition would hold a fifth of all rows; the tie-breaker lets the sort
+    spread evenly.
+    """
     return series.order_by_key(_readings(spark, base_dir).select("line_id", "quarter", "value"),
-                               ["quarter"])
+                               ["quarter", "line_id"])
 
 
 def quarterly_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
