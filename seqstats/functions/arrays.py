@@ -26,35 +26,35 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def next_equal_positions(items: Column) -> Column:
     """For each 0-based position, the 0-based position of the next equal item, or size."""
+    return F.transform(F.sort_array(window_bounds(items)),
+                       lambda b: b["pos"] + b["wlen"] + 1)
 
-    def from_sorted(xs: Column, s: Column) -> Column:
-        n = F.size(xs)
-        succ = F.transform(
-            s,
-            lambda e, k: F.struct(
-                e["i"].alias("i"),
-                F.when((k + 1 < n) & (F.element_at(s, k + 2)["v"] == e["v"]),
-                       F.element_at(s, k + 2)["i"]).otherwise(n).alias("nxt")))
-        return F.transform(F.sort_array(succ), lambda e: e["nxt"])
 
-    return let(items, lambda xs: let(
-        F.sort_array(F.transform(xs, lambda x, i: F.struct(x.alias("v"), i.alias("i")))),
-        lambda s: from_sorted(xs, s)))
+def window_bounds(items: Column) -> Column:
+    """Array of ``struct(pos, item, wlen)``: each position (0-based), its item and the
+    length of its forward window, in ascending (item, position) order.
+
+    Sorting ``(item, position)`` pairs puts each position's next equal item right after
+    it, so one sort finds every window's end.
+    """
 
+    def from_sorted(n: Column, s: Column) -> Column:
+        return F.transform(s, lambda e, k: F.struct(
+            e["i"].alias("pos"), e["v"].alias("item"),
+            (F.when((k + 1 < n) & (F.element_at(s, k + 2)["v"] == e["v"]),
+                    F.element_at(s, k + 2)["i"]).otherwise(n) - e["i"] - 1).alias("wlen")))
 
-def window_bounds(items: Column) -> Column:
-    """Array of ``struct(item, pos, wlen)``: each position (0-based), its item and the
-    length of its forward window."""
-    return let(items, lambda xs: let(next_equal_positions(xs), lambda nx: F.transform(
-        xs, lambda x, i: F.struct(x.alias("item"), i.alias("pos"),
-                                  (F.element_at(nx, i + 1) - i - 1).alias("wlen")))))
+    return let(items, lambda xs: let(
+        F.sort_array(F.transform(xs, lambda x, i: F.struct(x.alias("v"), i.alias("i")))),
+        lambda s: from_sorted(F.size(xs), s)))
 
 
 def forward_windows(items: Column) -> Column:
-    """Array of ``struct(item, neighbors)``, one per position, windows in order."""
+    """Array of ``struct(pos, item, neighbors)``, one per position (``pos`` 0-based), in
+    (item, position) order rather than sequence order."""
     return let(items, lambda xs: F.transform(
         window_bounds(xs),
-        lambda b: F.struct(b["item"].alias("item"),
+        lambda b: F.struct(b["pos"].alias("pos"), b["item"].alias("item"),
                            F.slice(xs, b["pos"] + 2, b["wlen"]).alias("neighbors"))))
 
 

@@ -57,8 +57,8 @@ def neighbor_windows(df: DataFrame, items: str = "items",
     whole sequence.
     """
     keep = keep or []
-    return (spread(df).select(*keep, F.posexplode(forward_windows(F.col(items))).alias("p", "w"))
-              .select(*keep, (F.col("p") + 1).alias("pos"), F.col("w.item").alias("item"),
+    return (spread(df).select(*keep, F.explode(forward_windows(F.col(items))).alias("w"))
+              .select(*keep, (F.col("w.pos") + 1).alias("pos"), F.col("w.item").alias("item"),
                       F.col("w.neighbors").alias("neighbors")))
 
 
