@@ -24,6 +24,8 @@ from seqstats.sources.kvtext import read_kv_text
 SEED = 42
 FRACTION = 0.25
 REPLICATES = 100
+# Jobs below write into a fresh folder made by the same call, and replace it.
+OWN = "overwrite"
 
 
 # ---------------------------------------------------------------- access log
@@ -35,7 +37,7 @@ def _entries(spark: SparkSession, base_dir: str, keep: list[str] | None = None)
 def weblog_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The access log with redelivered copies removed, written as a table."""
     out = new_work_dir(spark, "weblog_dedup")
-    return jobs.dedup_weblog_job(tables.weblog_lines(spark, base_dir), out)
+    return jobs.dedup_weblog_job(tables.weblog_lines(spark, base_dir), out, mode=OWN)
 
 
 def extract_log_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,13 +60,14 @@ def host_size_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame
 def host_mean_bytes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean response size per host, written as host<TAB>mean text."""
     out = new_work_dir(spark, "host_mean_bytes")
-    return jobs.host_mean_bytes_job(tables.weblog_lines(spark, base_dir), out)
+    return jobs.host_mean_bytes_job(tables.weblog_lines(spark, base_dir), out, mode=OWN)
 
 
 def host_mean_bytes_in_mapper_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host means from per-task (total, n) summaries merged exactly."""
     out = new_work_dir(spark, "host_mean_bytes_by_task")
-    return jobs.host_mean_bytes_job(tables.weblog_lines(spark, base_dir), out, by_task=True)
+    return jobs.host_mean_bytes_job(tables.weblog_lines(spark, base_dir), out, by_task=True,
+                                    mode=OWN)
 
 
 def host_mean_bytes_by_server(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,7 +112,7 @@ def host_bytes_bootstrap(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed access-log entries; malformed lines go to a quarantine table."""
     out = new_work_dir(spark, "log_parse")
-    parsed, _ = jobs.log_parse_quarantine_job(tables.weblog_lines(spark, base_dir), out)
+    parsed, _ = jobs.log_parse_quarantine_job(tables.weblog_lines(spark, base_dir), out, mode=OWN)
     return parsed
 
 
@@ -167,14 +170,14 @@ def tokenize_words(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of the corpus, written as word<TAB>n text."""
     out = new_work_dir(spark, "word_count")
-    return jobs.word_count_job(tables.prose_lines(spark, base_dir).select("line"), out)
+    return jobs.word_count_job(tables.prose_lines(spark, base_dir).select("line"), out, mode=OWN)
 
 
 def word_count_in_mapper_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts summed per task first; same rows as the plain job."""
     out = new_work_dir(spark, "word_count_by_task")
     return jobs.word_count_job(tables.prose_lines(spark, base_dir).select("line"), out,
-                               by_task=True)
+                               by_task=True, mode=OWN)
 
 
 def word_count_per_document(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,7 +221,8 @@ def word_cooccurrence_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_cooccurrence_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole word co-occurrence job: one stripe report line per word."""
     out = new_work_dir(spark, "word_cooccurrence_report")
-    jobs.stripe_frequency_job(tables.prose_lines(spark, base_dir), out, word_items=True)
+    jobs.stripe_frequency_job(tables.prose_lines(spark, base_dir), out, word_items=True,
+                              mode=OWN)
     return read_kv_text(spark, f"{out}/text")
 
 
@@ -288,19 +292,20 @@ def normalize_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
 def pair_frequency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relative frequency as pairs, written as (a, b)<TAB>freq lines."""
     out = new_work_dir(spark, "pair_frequency")
-    return jobs.pair_frequency_job(tables.item_lines(spark, base_dir), out)
+    return jobs.pair_frequency_job(tables.item_lines(spark, base_dir), out, mode=OWN)
 
 
 def stripe_frequency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relative frequency as one map per item, written as stripe text lines."""
     out = new_work_dir(spark, "stripe_frequency")
-    return jobs.stripe_frequency_job(tables.item_lines(spark, base_dir), out)
+    return jobs.stripe_frequency_job(tables.item_lines(spark, base_dir), out, mode=OWN)
 
 
 def hybrid_stripe_frequency_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stripes from counted pairs folded per item; same rows as the stripe job."""
     out = new_work_dir(spark, "hybrid_stripe_frequency")
-    return jobs.stripe_frequency_job(tables.item_lines(spark, base_dir), out, hybrid=True)
+    return jobs.stripe_frequency_job(tables.item_lines(spark, base_dir), out, hybrid=True,
+                                     mode=OWN)
 
 
 def pair_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -368,7 +373,7 @@ def to_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 def series_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed observation table with quarter labels, written as a table."""
     out = new_work_dir(spark, "series_ingest")
-    return jobs.series_csv_ingest(tables.series_lines(spark, base_dir), out)
+    return jobs.series_csv_ingest(tables.series_lines(spark, base_dir), out, mode=OWN)
 
 
 def group_moments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -402,7 +407,7 @@ def sorted_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarterly_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and population deviation per quarter, ordered by quarter."""
     out = new_work_dir(spark, "quarterly_stats")
-    return jobs.quarterly_stats_job(tables.series_lines(spark, base_dir), out)
+    return jobs.quarterly_stats_job(tables.series_lines(spark, base_dir), out, mode=OWN)
 
 
 def quarterly_stats_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -434,7 +439,7 @@ def bootstrap_replicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarterly_bootstrap_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bootstrap mean and deviation per quarter, replicate sums over 100."""
     out = new_work_dir(spark, "quarterly_bootstrap")
-    return jobs.quarterly_bootstrap_job(tables.series_lines(spark, base_dir), out, SEED)
+    return jobs.quarterly_bootstrap_job(tables.series_lines(spark, base_dir), out, SEED, mode=OWN)
 
 
 def quarterly_bootstrap_present(spark: SparkSession, base_dir: str) -> DataFrame:

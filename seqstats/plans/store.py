@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the table read back.
 
     Used where one result feeds several outputs (a table and a text report), so it is
     computed once, and to cut long lineage: a lost executor then costs a re-read of the
     written table, not a recomputation of the whole plan.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -2,19 +2,21 @@
 
 A store is a folder with two parts:
 
-- ``versions/v=<n>``: full snapshots of the aggregate table, one per merge;
-- ``ledger``: one row per merged batch and the snapshot version that includes it.
+- ``versions/v=<n>-<run>``: full snapshots of the aggregate table, one per merge;
+- ``ledger``: one row per merged batch with the version and the snapshot folder that
+  includes it.
 
 A merge aggregates the batches of its input that the ledger does not list yet, adds
 them to the latest snapshot with a full outer join on the keys, writes the next
-snapshot, and only then appends the ledger rows. The ledger append is the commit: a
-run stopped before it leaves an uncommitted snapshot that the next run overwrites, so
-a restart neither loses nor double-counts a batch, and merging a listed batch again
-changes nothing.
+snapshot into a folder of its own, and only then appends the ledger rows. The ledger
+append is the commit: a run stopped before it leaves a snapshot no ledger row names,
+which readers ignore, so a restart neither loses nor double-counts a batch, and merging
+a listed batch again changes nothing. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from seqstats.plans.store import materialize, read_if_exists
 
-LEDGER_SCHEMA = "batch string, version bigint"
+LEDGER_SCHEMA = "batch string, version bigint, snapshot string"
 
 
 @dataclass
@@ -36,25 +38,31 @@ class UpsertStore:
     def ledger_path(self) -> str:
         return f"{self.path}/ledger"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/versions/v={version:08d}"
+    def _new_folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/v={version:08d}-{uuid.uuid4().hex[:12]}"
 
     def ledger(self) -> DataFrame | None:
         return read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
-    def committed_version(self) -> int:
+    def _latest(self) -> tuple[int, str | None]:
         ledger = self.ledger()
         if ledger is None:
-            return 0
-        latest = ledger.agg(F.max("version")).head()[0]
-        return int(latest or 0)
+            return 0, None
+        row = ledger.agg(F.max_by(F.col("snapshot"), F.col("version")).alias("snapshot"),
+                         F.max("version").alias("version")).head()
+        if row["version"] is None:
+            return 0, None
+        return int(row["version"]), row["snapshot"]
+
+    def committed_version(self) -> int:
+        return self._latest()[0]
 
     def table(self) -> DataFrame | None:
         """The latest committed snapshot, or None before the first merge."""
-        version = self.committed_version()
-        if version == 0:
+        _, snapshot = self._latest()
+        if snapshot is None:
             return None
-        return self.spark.read.parquet(self._version_path(version))
+        return self.spark.read.parquet(snapshot)
 
     def merge(self, rows: DataFrame, batch_col: str) -> bool:
         """Merge every batch of ``rows`` that is not merged yet.
@@ -73,7 +81,7 @@ class UpsertStore:
         # snapshot and the ledger rows are both derived from the staged table.
         staged = materialize(
             pending.groupBy("_batch", *self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]),
-            f"{self.path}/staging/v={version:08d}")
+            self._new_folder("staging", version))
         if staged.isEmpty():
             return False
         delta = staged.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
@@ -85,8 +93,10 @@ class UpsertStore:
             merged = joined.select(*self.keys, *[
                 (F.coalesce(F.col(f"cur.{m}"), F.lit(0)) + F.coalesce(F.col(f"new.{m}"), F.lit(0)))
                 .alias(m) for m in self.measures])
-        merged.write.mode("overwrite").parquet(self._version_path(version))
+        snapshot = self._new_folder("versions", version)
+        merged.write.parquet(snapshot)
         (staged.select(F.col("_batch").alias("batch")).distinct()
-               .select("batch", F.lit(version).cast("bigint").alias("version"))
+               .select("batch", F.lit(version).cast("bigint").alias("version"),
+                       F.lit(snapshot).alias("snapshot"))
                .write.mode("append").parquet(self.ledger_path))
         return True

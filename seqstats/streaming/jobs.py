@@ -135,9 +135,10 @@ def log_parse(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_di
 def log_parse_result(spark: SparkSession, sink_dir: str) -> tuple[DataFrame, DataFrame]:
     both = spark.read.parquet(sink_dir)
     parsed = (both.filter(F.col("outcome") == "parsed")
-                  .select("entry_id", "host", "event_time", "method", "path", "status", "bytes"))
+                  .select("entry_id", "host", "event_time", "method", "path", "status", "bytes")
+                  .distinct())
     quarantine = (both.filter(F.col("outcome") == "quarantine")
-                      .select("entry_id", "line", "reason"))
+                      .select("entry_id", "line", "reason").distinct())
     return parsed, quarantine
 
 

@@ -1,9 +1,10 @@
 """An idempotent changelog sink for streaming aggregates.
 
-Each micro-batch's updated rows are written to ``<sink>/batch_id=<id>``, replacing that
-folder. A micro-batch replayed after a failure rewrites the same folder with the same
-rows, so the sink holds every batch exactly once. The current table is the latest row
-of each key over all batches.
+Each micro-batch's updated rows are appended to ``<sink>/batch_id=<id>``. A micro-batch
+replayed after a failure produces the same rows again, so a batch folder may hold
+identical copies but never different versions of a row; readers take the latest row
+of each key over all batches, which is the same whichever copy they see. Nothing in
+the sink is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -16,17 +17,17 @@ from pyspark.sql import functions as F
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
 def split_writer(path: str, column: str) -> Callable[[DataFrame, int], None]:
-    """Write each micro-batch into ``<path>/<column>=<value>/batch_id=<id>`` for every
-    value of ``column`` in one pass, replacing that batch's folders on replay."""
+    """Append each micro-batch into ``<path>/<column>=<value>/batch_id=<id>`` for every
+    value of ``column`` in one pass. A replayed batch appends identical rows, which
+    readers collapse with ``distinct``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(column, "batch_id").parquet(path))
+              .write.mode("append").partitionBy(column, "batch_id").parquet(path))
     return write
 
 

@@ -47,7 +47,7 @@ def test_kv_text_sorted_within_each_file_and_replaces_folder(spark):
     spark.createDataFrame([("old",)], "value string").write.text(folder)
     keys = ["b", "", "a", "é", "Z", "a_b"] * 3
     df = spark.createDataFrame([(k + str(i), i) for i, k in enumerate(keys)], "k string, v long")
-    write_kv_text(df.repartition(3), folder, "k", "v")
+    write_kv_text(df.repartition(3), folder, "k", "v", mode="overwrite")
     files = (spark.read.text(folder).withColumn("f", F.input_file_name())
              .select("f", "value").collect())
     per_file = {}
@@ -59,6 +59,15 @@ def test_kv_text_sorted_within_each_file_and_replaces_folder(spark):
     assert back == {k: str(v) for k, v in rows(df)}
 
 
+def test_kv_text_refuses_an_existing_folder_by_default(spark):
+    import pytest
+    folder = tempfile.mkdtemp(prefix="kv-") + "/out"
+    spark.createDataFrame([("old",)], "value string").write.text(folder)
+    with pytest.raises(Exception):
+        write_kv_text(spark.createDataFrame([("x", 1)], "k string, v long"), folder, "k", "v")
+    assert [r[0] for r in rows(spark.read.text(folder))] == ["old"]
+
+
 def test_kv_text_keeps_empty_key(spark):
     folder = tempfile.mkdtemp(prefix="kv-") + "/out"
     write_kv_text(spark.createDataFrame([("", 4), ("x", 1)], "k string, v long"), folder, "k", "v")

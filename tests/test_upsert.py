@@ -19,15 +19,17 @@ def test_merge_is_idempotent(spark):
     assert not store.merge(data, "batch")
     assert not store.merge(data.filter(F.col("batch") == "d2"), "batch")
     assert dict(rows(store.table())) == {"a": 6, "b": 2, "c": 1}
+    assert store.committed_version() == 2
 
 
-def test_uncommitted_snapshot_is_replaced(spark):
+def test_uncommitted_snapshot_is_ignored(spark):
     path = tempfile.mkdtemp(prefix="store-")
     store = UpsertStore(spark, path, ["k"], ["n"])
     data = spark.createDataFrame([("d1", "a", 1), ("d2", "a", 2)], "batch string, k string, n long")
     store.merge(data.filter(F.col("batch") == "d1"), "batch")
     # A run that wrote its snapshot but stopped before the ledger commit.
-    spark.createDataFrame([("a", 999)], "k string, n long").write.parquet(f"{path}/versions/v=00000002")
+    spark.createDataFrame([("a", 999)], "k string, n long").write.parquet(
+        f"{path}/versions/v=00000002-stopped")
     assert dict(rows(store.table())) == {"a": 1}
     store.merge(data, "batch")
     assert dict(rows(store.table())) == {"a": 3}
