@@ -79,13 +79,64 @@ def _pair_occurrences(df: DataFrame, items: str, keys: list[str]) -> DataFrame:
                        F.explode(F.col("w.neighbors")).alias("neighbor"))
 
 
-def pair_counts(df: DataFrame, items: str = "items", keys: list[str] | None = None) -> DataFrame:
-    """``N(item, neighbor)`` (per ``keys`` when given): columns keys, item, neighbor, n."""
-    keys = keys or []
+class _Coded:
+    """Pair counts on 64-bit item codes, with the vocabulary to decode them."""
+
+    def __init__(self, counts: DataFrame, vocabulary: DataFrame | None):
+        self.counts = counts
+        self.vocabulary = vocabulary
+
+    def decode(self, df: DataFrame, col: str) -> DataFrame:
+        """Replace the codes in ``col`` by their text (a join with the vocabulary)."""
+        if self.vocabulary is None:
+            return df
+        text = self.vocabulary.select(F.col("code").alias(col), F.col("text").alias("_text"))
+        cols = [F.col("_text").alias(col) if c == col else F.col(c) for c in df.columns]
+        return df.join(text, col).select(*cols)
+
+
+def _coded_counts(df: DataFrame, items: str, keys: list[str], encode: bool) -> _Coded:
+    """Count pairs on 64-bit hashes of the items when that is exact.
+
+    Fixed-width keys make the partial aggregate, the shuffle and later sorts much
+    cheaper than string keys. The vocabulary (each distinct item with its hash) is
+    written once to the session's checkpoint folder and checked: if two distinct items
+    share a hash, the pairs are counted on the text instead, so results are exact
+    either way.
+    """
+    if not encode:
+        return _Coded(_count_pairs(df, items, keys), None)
+    from seqstats.plans.store import materialize
+    from seqstats.session import new_work_dir
+    vocabulary = materialize(
+        df.select(F.explode(F.col(items)).alias("text")).distinct()
+          .select(F.xxhash64("text").alias("code"), "text"),
+        new_work_dir(df.sparkSession, "vocabulary"))
+    collisions = vocabulary.groupBy("code").count().filter(F.col("count") > 1)
+    if not collisions.isEmpty():
+        return _Coded(_count_pairs(df, items, keys), None)
+    coded = df.withColumn(items, F.transform(F.col(items), lambda x: F.xxhash64(x)))
+    return _Coded(_count_pairs(coded, items, keys), vocabulary)
+
+
+def _count_pairs(df: DataFrame, items: str, keys: list[str]) -> DataFrame:
     return (_pair_occurrences(df, items, keys)
             .groupBy(*keys, "item", "neighbor").agg(F.count(F.lit(1)).alias("n")))
 
 
+def pair_counts(df: DataFrame, items: str = "items", keys: list[str] | None = None,
+                encode: bool = True) -> DataFrame:
+    """``N(item, neighbor)`` (per ``keys`` when given): columns keys, item, neighbor, n.
+
+    With ``encode`` the pairs are counted on exact 64-bit item codes and decoded at the
+    end; the decode joins with the vocabulary, which adaptive execution broadcasts when
+    its measured size allows.
+    """
+    keys = keys or []
+    coded = _coded_counts(df, items, keys, encode)
+    return coded.decode(coded.decode(coded.counts, "item"), "neighbor")
+
+
 def pair_counts_from_events(events: DataFrame, record_keys: list[str], order_cols: list[str],
                             item: str = "item") -> DataFrame:
     """``N(item, neighbor)`` for sequences stored as one row per element.
@@ -131,9 +182,15 @@ def pair_frequencies_from_counts(counts: DataFrame,
 
 
 def pair_frequencies(df: DataFrame, items: str = "items",
-                     keys: list[str] | None = None) -> DataFrame:
-    """Relative frequency as pairs: keys, item, neighbor, n, total, freq."""
-    return pair_frequencies_from_counts(pair_counts(df, items, keys), keys)
+                     keys: list[str] | None = None, encode: bool = True) -> DataFrame:
+    """Relative frequency as pairs: keys, item, neighbor, n, total, freq.
+
+    Totals are computed on the item codes, before the text is joined back.
+    """
+    keys = keys or []
+    coded = _coded_counts(df, items, keys, encode)
+    freqs = pair_frequencies_from_counts(coded.counts, keys)
+    return coded.decode(coded.decode(freqs, "item"), "neighbor")
 
 
 def top_neighbors(freqs: DataFrame, k: int, keys: list[str] | None = None) -> DataFrame:
@@ -199,7 +256,14 @@ def pairs_to_stripes(counts: DataFrame, keys: list[str] | None = None) -> DataFr
 
 
 def stripe_frequencies(df: DataFrame, items: str = "items",
-                       keys: list[str] | None = None) -> DataFrame:
-    """Relative frequency as stripes: one neighbor -> frequency map per item."""
+                       keys: list[str] | None = None, encode: bool = True) -> DataFrame:
+    """Relative frequency as stripes: one neighbor -> frequency map per item.
+
+    Neighbors are decoded before the maps are built (map keys are text, in text order);
+    items are grouped by code and decoded last, one row per item.
+    """
     keys = keys or []
-    return normalize_stripes(counts_to_stripes(pair_counts(df, items, keys), [*keys, "item"]))
+    coded = _coded_counts(df, items, keys, encode)
+    counts = coded.decode(coded.counts, "neighbor")
+    stripes = normalize_stripes(counts_to_stripes(counts, [*keys, "item"]))
+    return coded.decode(stripes, "item")

@@ -75,3 +75,21 @@ def test_event_row_counts_match_definition(spark, seqs):
     got = {(r[0], r[1]): r[2] for r in rows(
         co.pair_counts_from_events(events, ["record_id"], ["pos"], "item"))}
     assert got == dict(brute.pair_counts(seqs))
+
+
+@SETTINGS
+@given(seqs=sequences)
+def test_coded_and_text_counting_agree(spark, seqs):
+    df = _seqs(spark, seqs)
+    assert sorted(rows(co.pair_frequencies(df))) == sorted(rows(co.pair_frequencies(df, encode=False)))
+    assert dict(rows(co.stripe_frequencies(df))) == dict(rows(co.stripe_frequencies(df, encode=False)))
+
+
+def test_coded_counting_with_keys(spark, data_dir):
+    from seqstats.sources import tables
+    seqs = co.to_sequences(tables.item_lines(spark, f"{data_dir}/sf0.001").select("source", "line"))
+    coded = rows(co.stripe_frequencies(seqs, keys=["source"]))
+    text = rows(co.stripe_frequencies(seqs, keys=["source"], encode=False))
+    assert {(r[0], r[1]): r[2] for r in coded} == {(r[0], r[1]): r[2] for r in text}
+    for _, _, stripe in coded:
+        assert abs(sum(stripe.values()) - 1.0) < 1e-9
