@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from seqstats.functions.arrays import count_map, forward_windows, let
 from seqstats.functions.text import split_items, words
+from seqstats.plans.store import materialize
+from seqstats.session import new_work_dir
 
 
 def spread(df: DataFrame, per_core: int = 4) -> DataFrame:
@@ -95,6 +97,16 @@ class _Coded:
         return df.join(text, col).select(*cols)
 
 
+def _checked_vocabulary(texts: DataFrame) -> DataFrame | None:
+    """Each distinct text of the one-column frame ``texts`` with its 64-bit hash,
+    written once to the checkpoint folder; None when two distinct texts share a hash."""
+    vocabulary = materialize(
+        texts.toDF("text").distinct().select(F.xxhash64("text").alias("code"), "text"),
+        new_work_dir(texts.sparkSession, "vocabulary"))
+    collisions = vocabulary.groupBy("code").count().filter(F.col("count") > 1)
+    return vocabulary if collisions.isEmpty() else None
+
+
 def _coded_counts(df: DataFrame, items: str, keys: list[str], encode: bool) -> _Coded:
     """Count pairs on 64-bit hashes of the items when that is exact.
 
@@ -104,16 +116,9 @@ def _coded_counts(df: DataFrame, items: str, keys: list[str], encode: bool) -> _
     share a hash, the pairs are counted on the text instead, so results are exact
     either way.
     """
-    if not encode:
-        return _Coded(_count_pairs(df, items, keys), None)
-    from seqstats.plans.store import materialize
-    from seqstats.session import new_work_dir
-    vocabulary = materialize(
-        df.select(F.explode(F.col(items)).alias("text")).distinct()
-          .select(F.xxhash64("text").alias("code"), "text"),
-        new_work_dir(df.sparkSession, "vocabulary"))
-    collisions = vocabulary.groupBy("code").count().filter(F.col("count") > 1)
-    if not collisions.isEmpty():
+    vocabulary = (_checked_vocabulary(df.select(F.explode(F.col(items))))
+                  if encode else None)
+    if vocabulary is None:
         return _Coded(_count_pairs(df, items, keys), None)
     coded = df.withColumn(items, F.transform(F.col(items), lambda x: F.xxhash64(x)))
     return _Coded(_count_pairs(coded, items, keys), vocabulary)
@@ -138,7 +143,7 @@ def pair_counts(df: DataFrame, items: str = "items", keys: list[str] | None = No
 
 
 def pair_counts_from_events(events: DataFrame, record_keys: list[str], order_cols: list[str],
-                            item: str = "item") -> DataFrame:
+                            item: str = "item", encode: bool = True) -> DataFrame:
     """``N(item, neighbor)`` for sequences stored as one row per element.
 
     For records too long to hold in one row (say, every request of a busy host in a
@@ -148,15 +153,36 @@ def pair_counts_from_events(events: DataFrame, record_keys: list[str], order_col
     first occurrence with the record's elements on the record keys plus an order
     condition: no per-record list is built, the first-occurrence side of a record
     holds one row per distinct item, and adaptive execution can split a very large
-    record's partition of the element side over several tasks.
+    record's partition of the element side over several tasks. Items (which may be
+    long texts such as request paths) are joined and counted as exact 64-bit codes.
     """
+    coded = _coded_event_counts(events, record_keys, order_cols, item, encode)
+    return coded.decode(coded.decode(coded.counts, "item"), "neighbor")
+
+
+def pair_frequencies_from_events(events: DataFrame, record_keys: list[str],
+                                 order_cols: list[str], item: str = "item",
+                                 encode: bool = True) -> DataFrame:
+    """Relative frequencies for sequences stored as one row per element; totals are
+    computed on item codes before the text is joined back."""
+    coded = _coded_event_counts(events, record_keys, order_cols, item, encode)
+    freqs = pair_frequencies_from_counts(coded.counts)
+    return coded.decode(coded.decode(freqs, "item"), "neighbor")
+
+
+def _coded_event_counts(events: DataFrame, record_keys: list[str], order_cols: list[str],
+                        item: str, encode: bool) -> _Coded:
+    vocabulary = _checked_vocabulary(events.select(item)) if encode else None
+    if vocabulary is not None:
+        events = events.withColumn(item, F.xxhash64(F.col(item)))
     order = F.struct(*[F.col(c) for c in order_cols])
     elements = events.select(*record_keys, order.alias("_o"), F.col(item).alias("neighbor"))
     first = (events.groupBy(*record_keys, F.col(item).alias("item"))
                    .agg(F.min(order).alias("_f")))
     pairs = (elements.join(first, record_keys)
                      .where((F.col("_o") > F.col("_f")) & (F.col("neighbor") != F.col("item"))))
-    return pairs.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    counts = pairs.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    return _Coded(counts, vocabulary)
 
 
 def item_marginals(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -127,9 +127,8 @@ def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> Data
     visits = materialize(entries.select("host", F.to_date("event_time").alias("day"),
                                         "event_time", "entry_id", "path"),
                          new_work_dir(spark, "page_visits"))
-    counts = co.pair_counts_from_events(visits, ["host", "day"], ["event_time", "entry_id"],
-                                        "path")
-    return co.pair_frequencies_from_counts(counts)
+    return co.pair_frequencies_from_events(visits, ["host", "day"], ["event_time", "entry_id"],
+                                           "path")
 
 
 def host_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ def test_event_row_counts_match_definition(spark, seqs):
     got = {(r[0], r[1]): r[2] for r in rows(
         co.pair_counts_from_events(events, ["record_id"], ["pos"], "item"))}
     assert got == dict(brute.pair_counts(seqs))
+    text = {(r[0], r[1]): r[2] for r in rows(
+        co.pair_counts_from_events(events, ["record_id"], ["pos"], "item", encode=False))}
+    assert text == got
+    freqs = {(r[0], r[1]): (r[2], r[3], r[4]) for r in rows(
+        co.pair_frequencies_from_events(events, ["record_id"], ["pos"], "item"))}
+    assert freqs == brute.frequencies(seqs)
 
 
 @SETTINGS
