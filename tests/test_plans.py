@@ -27,3 +27,20 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     df = queries.host_mean_bytes_by_server(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "received_at" not in plan
+
+
+@pytest.mark.parametrize("name", ["host_mean_bytes_by_server", "host_bytes_population_stats",
+                                  "host_size_validation_counts", "size_summaries_merge"])
+def test_dedup_is_a_hash_aggregate(spark, data_dir, name):
+    df = getattr(queries, name)(spark, f"{data_dir}/sf0.001")
+    assert "SortAggregate" not in _plan(df)
+
+
+def test_pairs_are_counted_on_codes(spark, data_dir):
+    df = queries.pair_counts(spark, f"{data_dir}/sf0.001")
+    assert "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_bootstrap_reads_its_input_once(spark, data_dir):
+    df = queries.host_bytes_bootstrap(spark, f"{data_dir}/sf0.001")
+    assert _plan(df).count("FileScan parquet") == 1
