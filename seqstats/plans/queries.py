@@ -24,6 +24,7 @@ from seqstats.sources.kvtext import read_kv_text
 SEED = 42
 FRACTION = 0.25
 REPLICATES = 100
+TOP_K = 3
 # Jobs below write into a fresh folder made by the same call, and replace it.
 OWN = "overwrite"
 
@@ -225,6 +226,12 @@ def word_cooccurrence_report_job(spark: SparkSession, base_dir: str) -> DataFram
     return read_kv_text(spark, f"{out}/text")
 
 
+def top_following_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per word, the three words that most often follow it before it repeats (ties by
+    word text), with counts, frequencies and rank."""
+    return co.top_neighbors(co.pair_frequencies(_word_sequences(spark, base_dir)), TOP_K)
+
+
 def sampled_word_cooccurrence_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word co-occurrence frequencies from a 25% sample of lines."""
     lines = sampling.bernoulli_sample(tables.prose_lines(spark, base_dir), ["line_id"],
@@ -321,9 +328,6 @@ def stripe_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return stripes.select(F.col("item").alias("key"), stripe_text(F.col("stripe")).alias("value"))
 
 
-TOP_K = 3
-
-
 def top_following_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per item, its three most frequent neighbors (ties by neighbor text), with
     counts, frequencies and rank."""
