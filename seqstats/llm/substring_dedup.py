@@ -7,7 +7,9 @@ at later offsets, each identifier being made from two shorter ones, until suffix
 
 * Of the suffixes in each stretch of ``length`` bytes only the one with the smallest
   identifier goes to the first buckets. Equal strings choose equal suffixes, and all strings
-  that choose the same suffix are settled together where their whole surroundings agree.
+  that choose the same suffix are settled together where their whole surroundings agree. The
+  others are looked at one by one only if another document agrees on the next bucket
+  identifier after the chosen suffix, or on the one before it.
 * Documents are handled in blocks. A block settles among its own documents what it can and
   sends one document for each string, so a passage that a third of all documents share reaches
   its bucket once for each block.
@@ -37,14 +39,15 @@ BLOCK_BYTES = 8 << 20
 STEP = 1 << 16
 LOW = np.uint64((1 << 20) - 1)
 TOP = np.uint64(1 << 63)
-MARKER = np.uint64((1 << 48) - 1)
+MARKER = np.uint64((1 << 40) - 1)
 BYTE_IDS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 ODD = np.random.default_rng(8).integers(0, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: What a message between blocks and buckets holds.
 ASKED, COVERED, OPEN = 0, 1, 2
-#: Bytes kept of each 64-bit field: bucket, surroundings, document, place, number of strings.
-SUFFIX = (4, 6, 8, 4, 1)
+#: Bytes kept of each 64-bit field: bucket, surroundings, short forms of the identifiers after
+#: and before, document, place of the first string, number of strings, place of the suffix.
+SUFFIX = (4, 5, 1, 1, 8, 4, 1, 1)
 STRING = (8, 8, 8, 4)
 RUN = (4, 1)
 TO_BUCKET = "bucket int, block int, kind int, data binary"
@@ -99,12 +102,17 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def sampled_suffixes(text: np.ndarray, ends: np.ndarray, length: int) -> list[np.ndarray]:
-    """``[bucket, surroundings, place, count]``: the chosen suffixes of documents that lie one
-    after another in ``text``, each for ``count`` successive strings from ``place`` on."""
+    """The chosen suffixes of documents that lie one after another in ``text``.
+
+    Returns the fields ``bucket, around, after, before, place, count, shift``: a suffix starts
+    ``shift`` bytes after ``place`` and was chosen by ``count`` successive strings from there.
+    ``after`` is 0 if no string reaches the next identifier; so is ``before``.
+    """
     inside = np.ones(len(text), bool)
     for k in range(1, length):
         at = ends - k
         inside[at[at >= 0]] = False
+    near = np.uint64((length - GRAM) // 2)
     found: list[list[np.ndarray]] = []
     for base in range(0, len(text) - length + 1, STEP):
         part = text[base : base + STEP + length - 1]
@@ -116,10 +124,22 @@ def sampled_suffixes(text: np.ndarray, ends: np.ndarray, length: int) -> list[np
         first = np.flatnonzero(ok & np.concatenate([[True], change | ~ok[:-1]]))
         last = np.flatnonzero(ok & np.concatenate([change | ~ok[1:], [True]]))
         if len(first):
-            suffix, count = chosen[first], (last - first + 1).astype(np.uint64)
-            around = _join(_join(strings[first], strings[last]), (count << np.uint64(8)) + suffix - first.astype(np.uint64))
-            found.append([grams[suffix.astype(np.int64)], around & MARKER, (first + base).astype(np.uint64), count])
-    return [np.concatenate(f) for f in zip(*found)] if found else [np.zeros(0, np.uint64)] * 4
+            suffix = chosen[first].astype(np.int64)
+            shift, count = (suffix - first).astype(np.uint64), (last - first + 1).astype(np.uint64)
+            around = _join(_join(strings[first], strings[last]), (count << np.uint64(8)) + shift) & MARKER
+            after = grams[np.minimum(suffix + GRAM, len(grams) - 1)] % np.uint64(255) + np.uint64(1)
+            before = grams[np.maximum(suffix - GRAM, 0)] % np.uint64(255) + np.uint64(1)
+            found.append([
+                grams[suffix], np.where(around == MARKER, np.uint64(0), around),
+                after * (shift + np.uint64(1) <= near + count), before * (shift > near),
+                (first + base).astype(np.uint64), count, shift])
+    return [np.concatenate(f) for f in zip(*found)] if found else [np.zeros(0, np.uint64)] * 7
+
+
+def _halves(place: np.ndarray, count: np.ndarray, shift: np.ndarray, length: int) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """The strings that hold the next identifier, and those that hold the one before."""
+    early = np.minimum(count, np.maximum(shift.astype(np.int64) - (length - GRAM) // 2, 0).astype(np.uint64))
+    return (place + early, count - early), (place, early)
 
 
 def _groups(*keys: np.ndarray) -> np.ndarray:
@@ -130,25 +150,29 @@ def _groups(*keys: np.ndarray) -> np.ndarray:
     return np.cumsum(change)
 
 
-def _settle(bucket: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Compare the suffixes of each bucket.
-
-    Returns an order by bucket and, in that order: whether a smaller document has the same
-    surroundings, whether the bucket holds several surroundings from several documents, and
-    whether the item is the first of its bucket.
-    """
+def _later(bucket: np.ndarray, around: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has an item with the same bucket and surroundings."""
     order = np.lexsort((doc, around, bucket))
-    bucket, around, doc = bucket[order], around[order], doc[order]
-    if not len(order):
-        return order, *[np.zeros(0, bool)] * 3
-    same, whole = _groups(bucket, around), _groups(bucket)
-    later = doc > doc[np.searchsorted(same, same)]
-    starts = np.searchsorted(whole, np.arange(whole[-1] + 1))
-    low, high = np.minimum.reduceat(doc, starts), np.maximum.reduceat(doc, starts)
-    kinds = np.maximum.reduceat(same, starts) > np.minimum.reduceat(same, starts)
-    first = np.zeros(len(order), bool)
-    first[starts] = True
-    return order, later, (kinds & (low < high))[whole], first
+    same, doc = _groups(bucket[order], around[order]), doc[order]
+    out = np.zeros(len(order), bool)
+    out[order] = doc > doc[np.searchsorted(same, same)] if len(order) else False
+    return out
+
+
+def _open(bucket: np.ndarray, beside: np.ndarray, around: np.ndarray, doc: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether documents with other surroundings agree on the identifier beside the suffix, and
+    whether the item is the first of such a group. An item without strings marks its group."""
+    order = np.lexsort((beside, bucket))
+    out, leads = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    if len(order):
+        group = _groups(bucket[order], beside[order])
+        starts = np.searchsorted(group, np.arange(group[-1] + 1))
+        low, high = ([f.reduceat(x[order], starts) for x in (doc, around)] for f in (np.minimum, np.maximum))
+        several = ((low[0] < high[0]) & (low[1] < high[1])) | (np.minimum.reduceat(count[order], starts) == 0)
+        out[order] = several[group]
+        leads[order[starts]] = True
+    out &= beside > 0
+    return out, out & leads
 
 
 def _messages(to: np.ndarray, fields: list[np.ndarray], widths: tuple[int, ...]) -> Iterator[tuple[int, bytes]]:
@@ -180,16 +204,25 @@ def _block(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarra
 def _ask_suffixes(table: pa.Table, length: int, buckets: int) -> pa.Table:
     number = table["_block"][0].as_py()
     _, text, ends, ids = _block(table)
-    bucket, around, place, count = sampled_suffixes(text, ends, length)
+    bucket, around, after, before, place, count, shift = sampled_suffixes(text, ends, length)
     doc = ids[np.searchsorted(ends, place.astype(np.int64), side="right")]
-    order, later, several, first = _settle(bucket, around, doc)
-    bucket, around, doc, place, count = (f[order] for f in (bucket, around, doc, place, count))
-    rows = [(number % buckets, number, kind, _pack([place[which], count[which]], RUN)) for kind, which in ((COVERED, later), (OPEN, several & ~later)) if which.any()]
-    # A bucket that stays open here sends one marker, so that others learn of it.
-    marker, ask = several & first, (several & first) | (~several & ~later)
-    around, count = np.where(marker, MARKER, around), np.where(marker, np.uint64(0), count)
-    fields = [f[ask] for f in (bucket >> np.uint64(32), around, doc, place, count)]
-    rows += [(to, number, ASKED, data) for to, data in _messages(bucket[ask] % np.uint64(buckets), fields, SUFFIX)]
+    later, none = _later(bucket, around, doc), np.zeros(len(bucket), np.uint64)
+    rows = [(number % buckets, number, COVERED, _pack([place[later], count[later]], RUN))]
+    asked = []
+    for beside, strings in zip((after, before), _halves(place, count, shift, length)):
+        known, leads = _open(bucket, beside, around, doc, count)
+        rows.append((number % buckets, number, OPEN, _pack([f[known & ~later] for f in strings], RUN)))
+        # Others have to learn of a group that is open here; one marker without strings tells.
+        mark = [bucket, none + MARKER, none, none, doc, none, none, none]
+        mark[2 if beside is after else 3] = beside
+        asked.append([f[leads] for f in mark])
+        beside[known] = 0
+    rest = ~later & ((after > 0) | (before > 0))
+    asked.append([f[rest] for f in (bucket, around, after, before, doc, place, count, shift)])
+    fields = [np.concatenate(f) for f in zip(*asked)]
+    to = fields[0] % np.uint64(buckets)
+    fields[0] = fields[0] >> np.uint64(32)
+    rows += [(to, number, ASKED, data) for to, data in _messages(to, fields, SUFFIX)]
     return _table(rows, TO_BUCKET)
 
 
@@ -201,15 +234,13 @@ def _received(table: pa.Table, widths: tuple[int, ...]) -> tuple[list[tuple], li
     return [r for r in rows if r[1] != ASKED], fields, np.repeat(np.array([r[0] for r in asked], np.int64), sizes)
 
 
-def _answer_suffixes(table: pa.Table) -> pa.Table:
-    rows, (bucket, around, doc, place, count), block = _received(table, SUFFIX)
-    order, later, several, _ = _settle(bucket, around, doc)
-    bucket, place, count, block = (f[order] for f in (bucket, place, count, block))
-    if len(order):
-        whole = _groups(bucket)
-        several |= (np.bincount(whole, weights=count == 0) > 0)[whole]
-    for kind, which in ((COVERED, later & (count > 0)), (OPEN, several & ~later & (count > 0))):
-        rows += [(to, kind, data) for to, data in _messages(block[which], [place[which], count[which]], RUN)]
+def _answer_suffixes(table: pa.Table, length: int) -> pa.Table:
+    rows, (bucket, around, after, before, doc, place, count, shift), block = _received(table, SUFFIX)
+    later = _later(bucket, around, doc) & (count > 0)
+    found = [(COVERED, later, (place, count))]
+    for beside, strings in zip((after, before), _halves(place, count, shift, length)):
+        found.append((OPEN, _open(bucket, beside, around, doc, count)[0] & ~later & (count > 0), strings))
+    rows += [(to, kind, data) for kind, which, run in found for to, data in _messages(block[which], [f[which] for f in run], RUN)]
     return _table(rows, TO_BLOCK)
 
 
@@ -240,8 +271,7 @@ def _ask_strings(docs: pa.Table, answers: pa.Table, length: int, buckets: int) -
     place = np.repeat(start - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum()) if len(start) else start
     doc, half = ids[np.searchsorted(ends, place, side="right")], length // 2
     head, tail = _identifier(text, place, half), _identifier(text, place + half, length - half)
-    order, later, _, _ = _settle(head, tail, doc)
-    head, tail, doc, place = (f[order] for f in (head, tail, doc, place))
+    later = _later(head, tail, doc)
     if later.any():
         rows.append((number % buckets, number, COVERED, _pack([place[later], np.ones(later.sum())], RUN)))
     fields = [f[~later] for f in (head, tail, doc, place)]
@@ -251,8 +281,8 @@ def _ask_strings(docs: pa.Table, answers: pa.Table, length: int, buckets: int) -
 
 def _answer_strings(table: pa.Table) -> pa.Table:
     rows, (head, tail, doc, place), block = _received(table, STRING)
-    order, later, _, _ = _settle(head, tail, doc)
-    place, block = place[order][later], block[order][later]
+    later = _later(head, tail, doc)
+    place, block = place[later], block[later]
     rows += [(to, COVERED, data) for to, data in _messages(block, [place, np.ones(len(place))], RUN)]
     return _table(rows, TO_BLOCK)
 
@@ -304,7 +334,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     schema = to_arrow_schema(result)
 
     asked = by_block.applyInArrow(lambda t: _ask_suffixes(t, length, blocks), TO_BUCKET)
-    answers = asked.groupBy("bucket").applyInArrow(_answer_suffixes, TO_BLOCK)
+    answers = asked.groupBy("bucket").applyInArrow(lambda t: _answer_suffixes(t, length), TO_BLOCK)
     asked = by_block.cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _ask_strings(d, a, length, blocks), TO_BUCKET)
     answers = asked.groupBy("bucket").applyInArrow(_answer_strings, TO_BLOCK)
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _cut(d, a, length, schema), result)
