@@ -39,7 +39,8 @@ BLOCK_BYTES = 8 << 20
 STEP = 1 << 16
 LOW = np.uint64((1 << 20) - 1)
 TOP = np.uint64(1 << 63)
-MARKER = np.uint64((1 << 40) - 1)
+LAST = np.uint64((1 << 64) - 1)
+SHORT = np.uint64((1 << 16) - 1)
 BYTE_IDS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
 ODD = np.random.default_rng(8).integers(0, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -47,8 +48,8 @@ ODD = np.random.default_rng(8).integers(0, 1 << 62, 64, dtype=np.uint64) * np.ui
 ASKED, COVERED, OPEN = 0, 1, 2
 #: Bytes kept of each 64-bit field: bucket, surroundings, short forms of the identifiers after
 #: and before, document, place of the first string, number of strings, place of the suffix.
-SUFFIX = (4, 5, 1, 1, 8, 4, 1, 1)
-STRING = (8, 8, 8, 4)
+SUFFIX = (4, 5, 2, 2, 8, 4, 1, 1)
+STRING = (6, 6, 8, 4)
 RUN = (4, 1)
 TO_BUCKET = "bucket int, block int, kind int, data binary"
 TO_BLOCK = "block int, kind int, data binary"
@@ -126,11 +127,11 @@ def sampled_suffixes(text: np.ndarray, ends: np.ndarray, length: int) -> list[np
         if len(first):
             suffix = chosen[first].astype(np.int64)
             shift, count = (suffix - first).astype(np.uint64), (last - first + 1).astype(np.uint64)
-            around = _join(_join(strings[first], strings[last]), (count << np.uint64(8)) + shift) & MARKER
-            after = grams[np.minimum(suffix + GRAM, len(grams) - 1)] % np.uint64(255) + np.uint64(1)
-            before = grams[np.maximum(suffix - GRAM, 0)] % np.uint64(255) + np.uint64(1)
+            around = _join(_join(strings[first], strings[last]), (count << np.uint64(8)) + shift)
+            after = grams[np.minimum(suffix + GRAM, len(grams) - 1)] % SHORT + np.uint64(1)
+            before = grams[np.maximum(suffix - GRAM, 0)] % SHORT + np.uint64(1)
             found.append([
-                grams[suffix], np.where(around == MARKER, np.uint64(0), around),
+                grams[suffix], around,
                 after * (shift + np.uint64(1) <= near + count), before * (shift > near),
                 (first + base).astype(np.uint64), count, shift])
     return [np.concatenate(f) for f in zip(*found)] if found else [np.zeros(0, np.uint64)] * 7
@@ -213,7 +214,7 @@ def _ask_suffixes(table: pa.Table, length: int, buckets: int) -> pa.Table:
         known, leads = _open(bucket, beside, around, doc, count)
         rows.append((number % buckets, number, OPEN, _pack([f[known & ~later] for f in strings], RUN)))
         # Others have to learn of a group that is open here; one marker without strings tells.
-        mark = [bucket, none + MARKER, none, none, doc, none, none, none]
+        mark = [bucket, none, none, none, none + LAST, none, none, none]
         mark[2 if beside is after else 3] = beside
         asked.append([f[leads] for f in mark])
         beside[known] = 0
@@ -236,6 +237,7 @@ def _received(table: pa.Table, widths: tuple[int, ...]) -> tuple[list[tuple], li
 
 def _answer_suffixes(table: pa.Table, length: int) -> pa.Table:
     rows, (bucket, around, after, before, doc, place, count, shift), block = _received(table, SUFFIX)
+    around = _join(around, after << np.uint64(16) | before)
     later = _later(bucket, around, doc) & (count > 0)
     found = [(COVERED, later, (place, count))]
     for beside, strings in zip((after, before), _halves(place, count, shift, length)):
