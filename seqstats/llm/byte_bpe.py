@@ -27,8 +27,10 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 #: White space beside a space; texts without it can be cut at every space.
 WIDE_SPACE = regex.compile(r"\s \s?|(?:^| )\s|\s$")
 NEVER = 1 << 60
-#: Entries that a Python worker remembers before it starts anew.
-REMEMBERED = 600_000
+#: Chunks, and pieces, that a Python worker remembers. When there are more, it forgets those
+#: longer than ``SHORT`` characters, which are the rarer ones, and then all.
+REMEMBERED = 300_000
+SHORT = 7
 #: Texts whose new chunks are encoded together.
 TEXTS = 1000
 
@@ -134,6 +136,13 @@ class PrefixEncoder:
             yield piece, self.read_back(piece, last)
 
 
+def _recent(known: dict[str, bytes]) -> dict[str, bytes]:
+    if len(known) <= REMEMBERED:
+        return known
+    short = {k: v for k, v in known.items() if len(k) <= SHORT}
+    return short if len(short) <= REMEMBERED // 2 else {}
+
+
 class ChunkIds:
     """Encodings of chunks as little-endian 32-bit ids, remembered from text to text.
 
@@ -161,9 +170,9 @@ class ChunkIds:
             self.chunks[chunk] = ids[a] if b == a + 1 else b"".join(ids[a:b])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        for known in (self.chunks, self.pieces, self.encoder.fits):
-            if len(known) > REMEMBERED:
-                known.clear()
+        self.chunks, self.pieces = _recent(self.chunks), _recent(self.pieces)
+        if len(self.encoder.fits) > REMEMBERED:
+            self.encoder.fits.clear()
         cut = [None if not t or WIDE_SPACE.search(t) else t.split(" ") for t in texts]
         self._learn_chunks(set().union(*(c[1:] for c in cut if c)))
         heads = [PIECES.findall(c[0] if c else t) for c, t in zip(cut, texts)]
@@ -184,15 +193,22 @@ def _encoder(path: str) -> ChunkIds:
         return ChunkIds(PrefixEncoder(rank_table(lines.readlines())))
 
 
+@lru_cache(maxsize=2)
+def _tokens(path: str) -> dict[int, bytes]:
+    with open(path) as lines:
+        return {rank: token for token, rank in rank_table(lines.readlines()).items()}
+
+
 def encode_documents(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, ids)``: the tokens of each whole text, as little-endian 32-bit numbers in one
     binary value. ``ranks`` is the path of the rank file, which every executor must have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
         for batch in batches:
-            texts = [x or "" for x in batch.column(1).to_pylist()]
-            ids = [x for i in range(0, len(texts), TEXTS) for x in encoder.encode(texts[i : i + TEXTS])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for i in range(0, len(batch), TEXTS):
+                part = batch.slice(i, TEXTS)
+                ids = encoder.encode([x or "" for x in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text).mapInArrow(run, "doc_id bigint, ids binary")
 
@@ -200,10 +216,12 @@ def encode_documents(docs: DataFrame, ranks: str, doc_id: str = "doc_id", text:
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the decoded bytes as column ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _encoder(ranks).encoder.tokens.__getitem__
+        token = _tokens(ranks).__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, memoryview(ids).cast("I"))) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "text"])
+            for i in range(0, len(batch), TEXTS):
+                part = batch.slice(i, TEXTS)
+                texts = [b"".join(map(token, memoryview(ids).cast("I"))) for ids in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, text binary")
 
