@@ -24,12 +24,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
-def next_equal_positions(items: Column) -> Column:
-    """For each 0-based position, the 0-based position of the next equal item, or size."""
-    return F.transform(F.sort_array(window_bounds(items)),
-                       lambda b: b["pos"] + b["wlen"] + 1)
-
-
 def window_bounds(items: Column) -> Column:
     """Array of ``struct(pos, item, wlen)``: each position (0-based), its item and the
     length of its forward window, in ascending (item, position) order.

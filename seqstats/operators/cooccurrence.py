@@ -9,8 +9,7 @@ next item equal to it, or to the end of the sequence. ``N(a, b)`` counts how oft
 Plan shape: windows are computed inside each row with array expressions (no shuffle,
 O(n log n) per sequence), pairs are generated and counted with a partial aggregate in
 the same task, and one exchange on ``(item, neighbor)`` finishes the counts. Per-item
-totals are a window sum over the counted pairs, whose groups are bounded by the
-vocabulary.
+totals are the summed lengths of the items' windows, which need no pairs.
 """
 
 from __future__ import annotations
@@ -18,27 +17,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqstats.functions.arrays import count_map, forward_windows, let
+from seqstats.functions.arrays import count_map, forward_windows, let, window_bounds
 from seqstats.functions.text import split_items, words
 from seqstats.plans.store import materialize
 from seqstats.session import new_work_dir
 
 
-def spread(df: DataFrame, per_core: int = 4) -> DataFrame:
-    """Round-robin the rows over ``per_core`` partitions per core when the input has
-    fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out over the session's shuffle partitions.
 
-    A small table stored as one Parquet row group is read by a single task, and the
-    window and pair generation that follows multiplies its rows; spreading the input
-    lines first is a cheap shuffle of raw text that lets every core generate pairs.
-    Several partitions per core keep a few very long sequences, whose pair count grows
-    with the square of their length, from making one task a straggler. Large inputs
-    already have many partitions and are left as they are.
+    Window and pair generation multiplies the rows, most of all for long sequences. The
+    raw lines are small beside the pairs, so moving them first is cheap and lets every core
+    take its share however few files or row groups the table has.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism * per_core)
-    return df
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def to_sequences(df: DataFrame, text: str = "line", out: str = "items") -> DataFrame:
@@ -84,8 +76,10 @@ def _pair_occurrences(df: DataFrame, items: str, keys: list[str]) -> DataFrame:
 class _Coded:
     """Pair counts on 64-bit item codes, with the vocabulary to decode them."""
 
-    def __init__(self, counts: DataFrame, vocabulary: DataFrame | None):
+    def __init__(self, counts: DataFrame, vocabulary: DataFrame | None,
+                 sequences: DataFrame | None = None):
         self.counts = counts
+        self.sequences = sequences
         self.vocabulary = vocabulary
 
     def decode(self, df: DataFrame, col: str) -> DataFrame:
@@ -97,31 +91,33 @@ class _Coded:
         return df.join(text, col).select(*cols)
 
 
-def _checked_vocabulary(texts: DataFrame) -> DataFrame | None:
+def _checked_vocabulary(texts: DataFrame) -> DataFrame:
     """Each distinct text of the one-column frame ``texts`` with its 64-bit hash,
-    written once to the checkpoint folder; None when two distinct texts share a hash."""
+    written once to the checkpoint folder. Fails when two distinct texts share a hash."""
     vocabulary = materialize(
         texts.toDF("text").distinct().select(F.xxhash64("text").alias("code"), "text"),
         new_work_dir(texts.sparkSession, "vocabulary"))
     collisions = vocabulary.groupBy("code").count().filter(F.col("count") > 1)
-    return vocabulary if collisions.isEmpty() else None
+    if not collisions.isEmpty():
+        raise ValueError("two items share a 64-bit code; count them as text with encode=False")
+    return vocabulary
 
 
 def _coded_counts(df: DataFrame, items: str, keys: list[str], encode: bool) -> _Coded:
-    """Count pairs on 64-bit hashes of the items when that is exact.
+    """Count pairs on 64-bit hashes of the items, or on their text without ``encode``.
 
     Fixed-width keys make the partial aggregate, the shuffle and later sorts much
     cheaper than string keys. The vocabulary (each distinct item with its hash) is
     written once to the session's checkpoint folder and checked: if two distinct items
-    share a hash, the pairs are counted on the text instead, so results are exact
-    either way.
+    share a hash, which a vocabulary of a hundred million items does in one of 3,700
+    cases, the job fails and has to be run with ``encode=False``.
     """
     vocabulary = (_checked_vocabulary(df.select(F.explode(F.col(items))))
                   if encode else None)
     if vocabulary is None:
-        return _Coded(_count_pairs(df, items, keys), None)
+        return _Coded(_count_pairs(df, items, keys), None, df)
     coded = df.withColumn(items, F.transform(F.col(items), lambda x: F.xxhash64(x)))
-    return _Coded(_count_pairs(coded, items, keys), vocabulary)
+    return _Coded(_count_pairs(coded, items, keys), vocabulary, coded)
 
 
 def _count_pairs(df: DataFrame, items: str, keys: list[str]) -> DataFrame:
@@ -191,6 +187,37 @@ def item_marginals(counts: DataFrame, keys: list[str] | None = None) -> DataFram
     return counts.groupBy(*keys, "item").agg(F.sum("n").alias("total"))
 
 
+def window_totals(df: DataFrame, items: str = "items",
+                  keys: list[str] | None = None) -> DataFrame:
+    """Per item: ``total`` = the summed lengths of its windows, which equals the sum of its
+    pair counts. Items without any neighbor have no row."""
+    keys = keys or []
+    bounds = spread(df).select(*keys, F.explode(window_bounds(F.col(items))).alias("w"))
+    return (bounds.groupBy(*keys, F.col("w.item").alias("item"))
+                  .agg(F.sum("w.wlen").alias("total")).filter(F.col("total") > 0))
+
+
+def _coded_frequencies(coded: _Coded, items: str, keys: list[str]) -> DataFrame:
+    """Pair counts with the item's ``total`` and ``freq``, still on codes. The join by item
+    can be broadcast or split when one item has very many neighbors."""
+    totals = window_totals(coded.sequences, items, keys)
+    return coded.counts.join(totals, [*keys, "item"]).select(
+        *keys, "item", "neighbor", "n", "total",
+        (F.col("n").cast("double") / F.col("total")).alias("freq"))
+
+
+def pair_lift(df: DataFrame, items: str = "items") -> DataFrame:
+    """Per pair: n, freq, ``share`` (the neighbor's part of all item occurrences) and
+    ``lift`` = freq / share."""
+    single = (df.select(F.explode(items).alias("neighbor")).groupBy("neighbor")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    every = single.agg(F.sum("_n").alias("_all"))
+    share = single.crossJoin(F.broadcast(every)).select(
+        "neighbor", (F.col("_n") / F.col("_all")).alias("share"))
+    return pair_frequencies(df, items).join(share, "neighbor").select(
+        "item", "neighbor", "n", "freq", "share", (F.col("freq") / F.col("share")).alias("lift"))
+
+
 def pair_frequencies_from_counts(counts: DataFrame,
                                  keys: list[str] | None = None) -> DataFrame:
     """Add ``total`` and ``freq = n / total`` to pair counts.
@@ -215,7 +242,7 @@ def pair_frequencies(df: DataFrame, items: str = "items",
     """
     keys = keys or []
     coded = _coded_counts(df, items, keys, encode)
-    freqs = pair_frequencies_from_counts(coded.counts, keys)
+    freqs = _coded_frequencies(coded, items, keys)
     return coded.decode(coded.decode(freqs, "item"), "neighbor")
 
 
@@ -277,8 +304,7 @@ def normalize_stripes(df: DataFrame, stripe: str = "stripe", out: str | None = N
 def pairs_to_stripes(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Fold counted pairs into one frequency map per item: keys, item, stripe."""
     keys = keys or []
-    summed = counts.groupBy(*keys, "item", "neighbor").agg(F.sum("n").alias("n"))
-    return normalize_stripes(counts_to_stripes(summed, [*keys, "item"]))
+    return normalize_stripes(counts_to_stripes(counts, [*keys, "item"]))
 
 
 def stripe_frequencies(df: DataFrame, items: str = "items",
@@ -290,6 +316,5 @@ def stripe_frequencies(df: DataFrame, items: str = "items",
     """
     keys = keys or []
     coded = _coded_counts(df, items, keys, encode)
-    counts = coded.decode(coded.counts, "neighbor")
-    stripes = normalize_stripes(counts_to_stripes(counts, [*keys, "item"]))
-    return coded.decode(stripes, "item")
+    freqs = coded.decode(_coded_frequencies(coded, items, keys), "neighbor")
+    return coded.decode(counts_to_stripes(freqs, [*keys, "item"], value="freq"), "item")

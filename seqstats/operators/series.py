@@ -25,8 +25,9 @@ def parse_readings(df: DataFrame, line: str = "line", keep: list[str] | None = N
     """Non-header CSV lines as typed readings: ``keep``, row_label, time (float),
     quarter, value (double).
 
-    A value that is not a number fails the job; a time that is not a number gets the
-    quarter ``NaN``.
+    A value that is not a number fails the job, also where the values themselves are not
+    needed or the row would not be sampled: the filter makes Spark evaluate every one. A
+    time that is not a number gets the quarter ``NaN``.
     """
     keep = keep or []
     fields = csv_fields(F.col(line))
@@ -36,6 +37,7 @@ def parse_readings(df: DataFrame, line: str = "line", keep: list[str] | None = N
                     F.try_element_at(F.col("_f"), F.lit(1)).alias("row_label"),
                     F.try_element_at(F.col("_f"), F.lit(2)).try_cast("float").alias("time"),
                     strict_double(F.try_element_at(F.col("_f"), F.lit(3))).alias("value"))
+            .filter(F.col("value").isNotNull())
             .transform(label_quarters))
 
 

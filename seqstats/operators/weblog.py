@@ -47,19 +47,32 @@ def keep_integer_rows(df: DataFrame, col: str = "size_text", out: str = "size")
     return df.withColumn(out, size_value(F.col(col))).filter(F.col(out).isNotNull())
 
 
-def counted_entries(weblog: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Deduplicated entries with a usable size: ``keep`` columns, host, size."""
-    keep = keep or []
-    entries = dedup_entries(weblog.select("entry_id", "line", *keep))
-    return (extract_log_fields(entries)
-            .transform(keep_integer_rows)
-            .select("entry_id", *keep, "host", "size"))
+def counted_entries(weblog: DataFrame, keep: list[str] | None = None,
+                    with_time: bool = False) -> DataFrame:
+    """Entries with a usable size, each once: ``entry_id``, ``keep`` columns, host, size.
+
+    The fields are extracted first, so the shuffle that removes redelivered copies moves
+    them and not whole lines. ``with_time`` adds the request's ``event_time``. Lines of
+    plain log files, which have no ``entry_id``, are all counted.
+    """
+    fields = extract_log_fields(weblog).transform(keep_integer_rows)
+    columns = [*(keep or []), "host", "size"]
+    if with_time:
+        fields = with_event_time(fields)
+        columns.append("event_time")
+    if "entry_id" not in weblog.columns:
+        return fields.select(*columns)
+    return dedup_entries(fields.select("entry_id", *columns))
 
 
 def average_by_key(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per key: ``n`` and exact ``mean`` = 64-bit sum / count as a double."""
+    """Per key: ``n`` and exact ``mean`` = sum / count as a double.
+
+    Sums are decimals, so values near the 64-bit limit do not overflow.
+    """
     return (df.groupBy(*keys)
-              .agg(F.count(value).alias("n"), F.sum(value).alias("total"))
+              .agg(F.count(value).alias("n"),
+                   F.sum(F.col(value).cast("decimal(20,0)")).alias("total"))
               .select(*keys, "n", (F.col("total").cast("double") / F.col("n")).alias("mean")))
 
 

@@ -32,14 +32,3 @@ def word_count(df: DataFrame, text: str = "line", keys: list[str] | None = None)
     keys = keys or []
     return (tokenize_words(df, text, keep=keys, with_pos=False)
             .groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n")))
-
-
-def word_count_by_task(df: DataFrame, text: str = "line") -> DataFrame:
-    """Word count that sums per input task first, then merges the task totals.
-
-    Gives the same rows as :func:`word_count` for any split of the lines into tasks.
-    """
-    per_task = (tokenize_words(df, text, keep=[], with_pos=False)
-                .groupBy(F.spark_partition_id().alias("task"), "word")
-                .agg(F.count(F.lit(1)).alias("n")))
-    return per_task.groupBy("word").agg(F.sum("n").alias("n"))

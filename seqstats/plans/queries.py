@@ -54,8 +54,9 @@ def keep_integer_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def host_size_validation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host: entries with a usable size, a dash, or anything else."""
-    entries = weblog.dedup_entries(tables.weblog_lines(spark, base_dir).select("entry_id", "line"))
-    return weblog.size_validation_counts(weblog.extract_log_fields(entries))
+    fields = weblog.extract_log_fields(tables.weblog_lines(spark, base_dir))
+    return weblog.size_validation_counts(
+        weblog.dedup_entries(fields.select("entry_id", "host", "size_text")))
 
 
 def host_mean_bytes_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,10 +66,9 @@ def host_mean_bytes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def host_mean_bytes_in_mapper_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Host means from per-task (total, n) summaries merged exactly."""
+    """Host means; Spark's partial aggregate keeps the running sum and count per task."""
     out = new_work_dir(spark, "host_mean_bytes_by_task")
-    return jobs.host_mean_bytes_job(tables.weblog_lines(spark, base_dir), out, by_task=True,
-                                    mode=OWN)
+    return jobs.host_mean_bytes_job(tables.weblog_lines(spark, base_dir), out, mode=OWN)
 
 
 def host_mean_bytes_by_server(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,9 +79,8 @@ def host_mean_bytes_by_server(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def host_daily_mean_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean response size per host and UTC day of the request's own time."""
-    entries = _entries(spark, base_dir, keep=["line"])
-    daily = (weblog.with_event_time(entries)
-             .filter(F.col("event_time").isNotNull())
+    entries = weblog.counted_entries(tables.weblog_lines(spark, base_dir), with_time=True)
+    daily = (entries.filter(F.col("event_time").isNotNull())
              .withColumn("day", F.to_date("event_time")))
     return weblog.average_by_key(daily, ["host", "day"], "size")
 
@@ -137,12 +136,14 @@ def host_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     entries = weblog.dedup_entries(tables.weblog_lines(spark, base_dir))
     parsed = weblog.classify_lines(entries).filter(F.col("reason").isNull())
     return (parsed.groupBy("host", "status")
-                  .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("total_bytes")))
+                  .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes")))
 
 
 def size_summaries_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact mean response size per host from collectors' hourly summaries."""
-    summaries = (weblog.dedup_entries(tables.size_summaries(spark, base_dir), "summary_id")
+    columns = ["summary_id", "host", "bytes_total", "requests"]
+    summaries = (weblog.dedup_entries(tables.size_summaries(spark, base_dir).select(*columns),
+                                      "summary_id")
                  .filter(F.col("host").isNotNull()))
     return weblog.merge_averages(
         summaries.select("host", F.col("bytes_total").alias("total"),
@@ -174,10 +175,9 @@ def word_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_in_mapper_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts summed per task first; same rows as the plain job."""
+    """Word counts; Spark's partial aggregate sums them per task before the shuffle."""
     out = new_work_dir(spark, "word_count_by_task")
-    return jobs.word_count_job(tables.prose_lines(spark, base_dir).select("line"), out,
-                               by_task=True, mode=OWN)
+    return jobs.word_count_job(tables.prose_lines(spark, base_dir).select("line"), out, mode=OWN)
 
 
 def word_count_per_document(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,7 +275,12 @@ def pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def item_marginals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per item, the sum of its pair counts."""
-    return co.item_marginals(co.pair_counts(_sequences(spark, base_dir, keep=["line"])))
+    return co.window_totals(_sequences(spark, base_dir, keep=["line"]))
+
+
+def item_pair_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item pair, how much more often the second follows the first than it occurs."""
+    return co.pair_lift(_sequences(spark, base_dir, keep=["line"]))
 
 
 def occurrence_stripes(spark: SparkSession, base_dir: str) -> DataFrame:

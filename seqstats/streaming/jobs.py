@@ -9,6 +9,8 @@ arrive.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,9 @@ from seqstats.operators import series, weblog, words
 from seqstats.sources.tables import SCHEMAS
 from seqstats.streaming.sinks import changelog_writer, read_latest, split_writer
 
-# Redelivered log copies repeat the whole row, arrival time included, so a copy meets
-# the first delivery within any watermark delay; an hour bounds the dedup state.
-DEDUP_DELAY = "1 hour"
-# Lines may arrive up to four days after their own time; hourly windows stay open a
-# day longer than that.
+# How far files may arrive out of the order of their lines' arrival times. All watermarks
+# follow the collector's clock; the times that clients and servers write into their lines
+# may be wrong and never close anything.
 LATE_DELAY = "5 days"
 
 
@@ -56,13 +56,17 @@ def _start(df: DataFrame, checkpoint_dir: str, writer, mode: str = "update") ->
                .trigger(availableNow=True)
                .start())
     query.awaitTermination()
+    late = sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress
+               for state in json.loads(progress.json)["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows arrived more than {LATE_DELAY} out of order and were "
+                           f"not counted; start again with a longer delay")
 
 
 def _dedup_log(stream: DataFrame) -> DataFrame:
     return (stream.withColumn("_arrival", utc_instant(F.col("received_at")))
-                  .withWatermark("_arrival", DEDUP_DELAY)
-                  .dropDuplicatesWithinWatermark(["entry_id"])
-                  .drop("_arrival"))
+                  .withWatermark("_arrival", LATE_DELAY)
+                  .dropDuplicatesWithinWatermark(["entry_id"]))
 
 
 def _counted(entries: DataFrame, keep: list[str]) -> DataFrame:
@@ -100,25 +104,26 @@ def host_mean_result(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def host_hourly_bytes(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                       sink_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Bytes per host and event-time hour; windows stay open for late lines."""
-    # One watermark per query: copies share their line and so their event time, so
-    # they are dropped on the event-time watermark that also closes the windows.
-    lines = read_stream(spark, source_dir, "weblog_lines", max_files_per_trigger)
-    timed = (weblog.with_event_time(lines)
-             .filter(F.col("event_time").isNotNull())
-             .withColumn("_event", utc_instant(F.col("event_time")))
-             .withWatermark("_event", LATE_DELAY)
-             .dropDuplicatesWithinWatermark(["entry_id"]))
-    timed = _counted(timed, ["event_time", "_event"])
-    agg = (timed.groupBy("host", F.window("_event", "1 hour").alias("w"))
+    """Bytes per host and event-time hour, however late a line is.
+
+    Sums are kept per hour of arrival as well, so the state of an arrival hour can be
+    dropped while its event hours still grow by later arrivals.
+    """
+    entries = _dedup_log(read_stream(spark, source_dir, "weblog_lines", max_files_per_trigger))
+    timed = weblog.with_event_time(entries).filter(F.col("event_time").isNotNull())
+    agg = (_counted(timed, ["event_time", "_arrival"])
+           .groupBy("host", F.window("_arrival", "1 hour").alias("w"),
+                    F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"))
            .agg(F.count("size").alias("n"), F.sum("size").alias("total"))
-           .select("host", utc_wall_time(F.col("w.start")).alias("window_start"),
+           .select("host", "window_start", utc_wall_time(F.col("w.start")).alias("arrived"),
                    "n", "total"))
     _start(agg, checkpoint_dir, changelog_writer(sink_dir))
 
 
 def host_hourly_bytes_result(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return (read_latest(spark, sink_dir, ["host", "window_start"])
+    return (read_latest(spark, sink_dir, ["host", "window_start", "arrived"])
+            .groupBy("host", "window_start")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
             .select("host", "window_start", "n", "total",
                     (F.col("total").cast("double") / F.col("n")).alias("mean")))
 

@@ -99,14 +99,3 @@ def test_coded_counting_with_keys(spark, data_dir):
     assert {(r[0], r[1]): r[2] for r in coded} == {(r[0], r[1]): r[2] for r in text}
     for _, _, stripe in coded:
         assert abs(sum(stripe.values()) - 1.0) < 1e-9
-
-
-@SETTINGS
-@given(seqs=sequences)
-def test_next_equal_positions_match_definition(spark, seqs):
-    from seqstats.functions.arrays import next_equal_positions
-    got = [r[0] for r in rows(_seqs(spark, seqs).orderBy("record_id")
-                              .select(next_equal_positions(F.col("items"))))]
-    expected = [[next((j for j in range(i + 1, len(s)) if s[j] == x), len(s))
-                 for i, x in enumerate(s)] for s in seqs]
-    assert got == expected
