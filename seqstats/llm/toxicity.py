@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqstats.llm.weak_labels import label_model, linear_classifier
+from seqstats.session import checkpoint_root
 
 #: At most so many labelled documents are learned from, chosen by a hash of their id.
 SAMPLE = 20_000
@@ -67,10 +68,14 @@ class ToxicityModel:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic)."""
+    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
+
+    The texts of the sample are written to the checkpoint folder, as both passes read them.
+    """
+    checkpoint_root(docs.sparkSession)
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
-    texts = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").distinct()
+    texts = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").distinct().checkpoint()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [Counter(), Counter()]
