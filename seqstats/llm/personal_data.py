@@ -71,7 +71,7 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
     if not HINT.search(text):
         return []
     spans = [(a, b, "email") for a, b in _emails(text)]
-    spans += [(m.start(), m.end(), "ip") for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(m.start(), m.end(), "ip") for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
     spans += [(m.start(), m.end(), "card") for m in CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
     spans += [(m.start(), m.end(), "phone") for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))

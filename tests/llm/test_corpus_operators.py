@@ -148,6 +148,7 @@ def test_personal_data_follows_the_patterns(spark):
     assert [tuple(s) for s in found[0].spans if s.kind != "secret"] == expected
     assert found[0].spans == found[3].spans and found[1].spans == found[2].spans == []
     assert "secret" in {s.kind for s in found[4].spans}
+    assert [s[2] for s in personal_data.fixed_spans("0" * 5000 + ".1.1.1 " + "7" * 5000 + ".1.1.1")] == ["ip"]
     masked = [r.text for r in personal_data.redact_personal_data(docs).collect()]
     assert masked[1] is None and "<EMAIL>" in masked[0] and "4111 1111" not in masked[0]
 
