@@ -8,6 +8,8 @@ grammar is checked only by :func:`parse_line`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ LINE_GROUPS = ["host", "ident", "user", "dd", "mon", "yyyy", "hh", "mi", "ss", "
                "zh", "zm", "method", "path", "protocol", "status", "size", "tail",
                "referer", "agent"]
 
+# The parts of a well-formed line in order, up to the optional referer and agent.
+LINE_PARTS = [("host", "[^ ]+"), ("ident", " +[^ ]+"), ("user", " +[^ ]+"),
+              ("time", " +" + TIME_PATTERN), ("request", " +" + REQUEST_PATTERN),
+              ("status", " +[0-9]{3}"), ("size", " +([0-9]+|-)")]
+
+# The fourth part of a line, if it stands in brackets.
+BRACKETED_PATTERN = r"^[^ ]+ +[^ ]+ +[^ ]+ +(\[[^\]]*\])"
+
 _SEP = "\u001f"
 
 
@@ -97,6 +107,26 @@ def request_path(line: Column | str) -> Column:
     return F.when(line.rlike(REQUEST_PATTERN), F.regexp_extract(line, REQUEST_PATTERN, 2))
 
 
+def first_fault(line: Column | str) -> Column:
+    """Name of the first part of a malformed line that is missing or wrong.
+
+    ``empty`` for a line of nothing but spaces, ``rest`` when only what follows the size is
+    wrong. A part must end at a space, so a tab belongs to the part it touches.
+    """
+    text = F.rtrim(F.col(line) if isinstance(line, str) else line)
+    fault, pattern = F.when(text == "", F.lit("empty")), "^"
+    for name, part in LINE_PARTS:
+        pattern += part
+        wrong = ~text.rlike(pattern + r"(?= |\z)")
+        if name == "time":
+            wrong |= event_time(F.regexp_extract(text, BRACKETED_PATTERN, 1)).isNull()
+        if name == "size":
+            size = F.regexp_extract(text, pattern, re.compile(pattern).groups)
+            wrong |= (size != "-") & size.try_cast("bigint").isNull()
+        fault = fault.when(wrong, F.lit(name))
+    return fault.otherwise(F.lit("rest"))
+
+
 def parse_line(line: Column | str) -> Column:
     """Struct of the grammar's fields, or null when the line is not well formed.
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqstats.functions.logs import (event_time, host_of, log_fields, parse_line,
-                                     request_path, size_class, size_text_of, size_value)
+from seqstats.functions.logs import (event_time, first_fault, host_of, log_fields,
+                                     parse_line, request_path, size_class, size_text_of, size_value)
 
 
 def dedup_entries(df: DataFrame, id_col: str = "entry_id") -> DataFrame:
@@ -138,15 +138,13 @@ PARSED_COLUMNS = ["entry_id", "server", "received_at", "host", "event_time", "me
 def classify_lines(entries: DataFrame) -> DataFrame:
     """Parse each entry against the full access-log grammar.
 
-    Adds the parsed fields and ``reason``: null for a well-formed line, otherwise why
-    it was rejected. Every entry gets exactly one outcome.
+    Adds the parsed fields and ``reason``: null for a well-formed line, otherwise its first
+    part that is missing or wrong. Every entry gets exactly one outcome.
     """
     parsed = entries.withColumn("_p", parse_line(F.col("line")))
     p = F.col("_p")
-    reason = (F.when(F.rtrim(F.col("line")) == "", F.lit("empty line"))
-              .when(p.isNull(), F.lit("does not match the access-log layout"))
-              .when(p["event_time"].isNull(), F.lit("request time is not a real date"))
-              .when(p["has_size"] & p["bytes"].isNull(), F.lit("size does not fit 64 bits")))
+    malformed = p.isNull() | p["event_time"].isNull() | (p["has_size"] & p["bytes"].isNull())
+    reason = F.when(malformed, first_fault("line"))
     return parsed.select(
         "entry_id", "server", "received_at", "line",
         *[p[c].alias(c) for c in ["host", "event_time", "method", "path", "status",

@@ -3,11 +3,12 @@
 Each ``sql/<query>.sql`` file is DuckDB SQL over the raw tables registered as views
 under their own names. It is written independently of the Spark operators (for
 example, co-occurrence windows come from ``lead()`` and a range self-join) and serves
-as a test oracle.
+as a test oracle. A query's name in braces stands for that query's SQL.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -17,7 +18,8 @@ def oracle_names() -> list[str]:
 
 
 def oracle_sql(name: str) -> str:
-    return resources.files("seqstats.plans").joinpath("sql", f"{name}.sql").read_text()
+    text = resources.files("seqstats.plans").joinpath("sql", f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]+)\}", lambda other: oracle_sql(other[1]), text)
 
 
 def all_oracle_sql() -> dict[str, str]:

@@ -116,19 +116,25 @@ def log_parse_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed
 
 
-def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Relative frequency with which a page follows another in a host's daily requests."""
+def page_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests with a time and a path, each once: host, day, event_time, entry_id, path.
+
+    Written once, as the jobs on page transitions read them several times.
+    """
     entries = weblog.dedup_entries(tables.weblog_lines(spark, base_dir).select("entry_id", "line"))
     entries = (weblog.extract_log_fields(entries)
                .transform(weblog.with_event_time)
                .transform(weblog.with_request_path)
                .filter(F.col("event_time").isNotNull() & F.col("path").isNotNull()))
-    # Both sides of the first-occurrence join read the visits: write them once.
-    visits = materialize(entries.select("host", F.to_date("event_time").alias("day"),
+    return materialize(entries.select("host", F.to_date("event_time").alias("day"),
                                         "event_time", "entry_id", "path"),
                          new_work_dir(spark, "page_visits"))
-    return co.pair_frequencies_from_events(visits, ["host", "day"], ["event_time", "entry_id"],
-                                           "path")
+
+
+def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relative frequency with which a page follows another in a host's daily requests."""
+    return co.pair_frequencies_from_events(page_visits(spark, base_dir), ["host", "day"],
+                                           ["event_time", "entry_id"], "path")
 
 
 def host_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,8 +19,9 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """Read a Parquet folder, or None when it does not exist yet."""
-    from pyspark.errors import AnalysisException
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

@@ -2,16 +2,15 @@
 
 A store is a folder with two parts:
 
-- ``versions/v=<n>-<run>``: full snapshots of the aggregate table, one per merge;
-- ``ledger``: one row per merged batch with the version and the snapshot folder that
-  includes it.
-
-A merge aggregates the batches of its input that the ledger does not list yet, adds
-them to the latest snapshot with a full outer join on the keys, writes the next
-snapshot into a folder of its own, and only then appends the ledger rows. The ledger
-append is the commit: a run stopped before it leaves a snapshot no ledger row names,
-which readers ignore, so a restart neither loses nor double-counts a batch, and merging
-a listed batch again changes nothing. Nothing is ever deleted or overwritten.
+- ``versions/v=<n>-<run>``: one folder per merge with the full aggregate table and the names
+  of all batches that it includes;
+- ``ledger``: one row per merge, naming its version folder.
+
+A merge aggregates the batches of its input that the latest version does not include yet,
+adds them to its table, writes both into a new version folder, and only then appends the
+ledger row. That single row is the commit: a run stopped before it leaves a folder that no
+ledger row names, which readers ignore, so a restart neither loses nor double-counts a
+batch, and merging a batch again changes nothing. Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from seqstats.plans.store import materialize, read_if_exists
 
-LEDGER_SCHEMA = "batch string, version bigint, snapshot string"
+LEDGER_SCHEMA = "version bigint, folder string"
 
 
 @dataclass
@@ -38,65 +37,47 @@ class UpsertStore:
     def ledger_path(self) -> str:
         return f"{self.path}/ledger"
 
-    def _new_folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/v={version:08d}-{uuid.uuid4().hex[:12]}"
-
-    def ledger(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
-
     def _latest(self) -> tuple[int, str | None]:
-        ledger = self.ledger()
-        if ledger is None:
-            return 0, None
-        row = ledger.agg(F.max_by(F.col("snapshot"), F.col("version")).alias("snapshot"),
-                         F.max("version").alias("version")).head()
-        if row["version"] is None:
-            return 0, None
-        return int(row["version"]), row["snapshot"]
+        ledger = read_if_exists(self.spark, self.ledger_path, LEDGER_SCHEMA)
+        row = ledger.orderBy(F.desc("version")).head() if ledger else None
+        return (row["version"], row["folder"]) if row else (0, None)
 
     def committed_version(self) -> int:
         return self._latest()[0]
 
     def table(self) -> DataFrame | None:
-        """The latest committed snapshot, or None before the first merge."""
-        _, snapshot = self._latest()
-        if snapshot is None:
-            return None
-        return self.spark.read.parquet(snapshot)
+        """The latest committed table, or None before the first merge."""
+        _, folder = self._latest()
+        return self.spark.read.parquet(f"{folder}/table") if folder else None
 
     def merge(self, rows: DataFrame, batch_col: str) -> bool:
         """Merge every batch of ``rows`` that is not merged yet.
 
         ``rows`` holds ``batch_col``, the key columns and the measure columns, one row
-        per input record (or per partial sum). Returns False when there was nothing new.
+        per input record (or per partial sum). A null key is a key like any other; a null
+        batch fails the job, as it could not be told from one merged before. Returns False
+        when there was nothing new. A first merge without rows stores an empty table.
         """
-        batch = F.col(batch_col).cast("string")
-        ledger = self.ledger()
-        pending = rows.withColumn("_batch", batch)
-        if ledger is not None:
-            pending = pending.join(ledger.select(F.col("batch").alias("_batch")), "_batch",
-                                   "left_anti")
-        version = self.committed_version() + 1
+        version, folder = self._latest()
+        batch = F.coalesce(F.col(batch_col).cast("string"),
+                           F.raise_error(F.lit(f"null in the batch column {batch_col}")))
+        pending = rows.withColumn("batch", batch)
+        if folder:
+            merged = self.spark.read.parquet(f"{folder}/batches")
+            pending = pending.join(merged, "batch", "left_anti")
+        target = f"{self.path}/versions/v={version + 1:08d}-{uuid.uuid4().hex[:12]}"
         # The new batches, summed per batch and key, are computed once and staged; the
-        # snapshot and the ledger rows are both derived from the staged table.
-        staged = materialize(
-            pending.groupBy("_batch", *self.keys).agg(*[F.sum(m).alias(m) for m in self.measures]),
-            self._new_folder("staging", version))
-        if staged.isEmpty():
+        # table and the batch names are both derived from the staged sums.
+        sums = [F.sum(m).alias(m) for m in self.measures]
+        staged = materialize(pending.groupBy("batch", *self.keys).agg(*sums), f"{target}/staged")
+        news = not staged.isEmpty()
+        if folder and not news:
             return False
-        delta = staged.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
-        current = self.table()
-        if current is None:
-            merged = delta
-        else:
-            joined = current.alias("cur").join(delta.alias("new"), self.keys, "full_outer")
-            merged = joined.select(*self.keys, *[
-                (F.coalesce(F.col(f"cur.{m}"), F.lit(0)) + F.coalesce(F.col(f"new.{m}"), F.lit(0)))
-                .alias(m) for m in self.measures])
-        snapshot = self._new_folder("versions", version)
-        merged.write.parquet(snapshot)
-        (staged.select(F.col("_batch").alias("batch")).distinct()
-               .select("batch", F.lit(version).cast("bigint").alias("version"),
-                       F.lit(snapshot).alias("snapshot"))
-               .write.mode("append").parquet(self.ledger_path))
-        return True
+        table, batches = staged.select(*self.keys, *self.measures), staged.select("batch").distinct()
+        if folder:
+            table, batches = table.unionByName(self.table()), batches.unionByName(merged)
+        table.groupBy(*self.keys).agg(*sums).write.parquet(f"{target}/table")
+        batches.write.parquet(f"{target}/batches")
+        (self.spark.createDataFrame([(version + 1, target)], LEDGER_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(self.ledger_path))
+        return news

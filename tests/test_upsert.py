@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
@@ -22,14 +23,38 @@ def test_merge_is_idempotent(spark):
     assert store.committed_version() == 2
 
 
-def test_uncommitted_snapshot_is_ignored(spark):
+def test_uncommitted_version_is_ignored(spark, monkeypatch):
     path = tempfile.mkdtemp(prefix="store-")
     store = UpsertStore(spark, path, ["k"], ["n"])
     data = spark.createDataFrame([("d1", "a", 1), ("d2", "a", 2)], "batch string, k string, n long")
     store.merge(data.filter(F.col("batch") == "d1"), "batch")
-    # A run that wrote its snapshot but stopped before the ledger commit.
-    spark.createDataFrame([("a", 999)], "k string, n long").write.parquet(
-        f"{path}/versions/v=00000002-stopped")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # A run that wrote its version but stopped before the ledger row.
+    with monkeypatch.context() as patch:
+        patch.setattr(UpsertStore, "_latest", lambda self, latest=store._latest(): latest)
+        patch.setattr(UpsertStore, "ledger_path", property(stop))
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.merge(data, "batch")
     assert dict(rows(store.table())) == {"a": 1}
     store.merge(data, "batch")
     assert dict(rows(store.table())) == {"a": 3}
+
+
+def test_null_keys_merge_and_null_batches_fail(spark):
+    store = UpsertStore(spark, tempfile.mkdtemp(prefix="store-"), ["k"], ["n"])
+    schema = "batch string, k string, n long"
+    store.merge(spark.createDataFrame([("d1", None, 1), ("d1", "a", 1)], schema), "batch")
+    store.merge(spark.createDataFrame([("d2", None, 2)], schema), "batch")
+    assert dict(rows(store.table())) == {None: 3, "a": 1}
+    with pytest.raises(Exception, match="null in the batch column"):
+        store.merge(spark.createDataFrame([(None, "a", 2)], schema), "batch")
+
+
+def test_first_merge_without_rows_stores_an_empty_table(spark):
+    store = UpsertStore(spark, tempfile.mkdtemp(prefix="store-"), ["k"], ["n"])
+    data = spark.createDataFrame([("d1", "a", 1)], "batch string, k string, n long")
+    assert not store.merge(data.limit(0), "batch") and rows(store.table()) == []
+    assert store.merge(data, "batch") and rows(store.table()) == [("a", 1)]
