@@ -14,7 +14,7 @@ at later offsets, each identifier being made from two shorter ones, until suffix
   sends one document for each string, so a passage that a third of all documents share reaches
   its bucket once for each block.
 
-The blocks of text are shuffled once; Spark reuses that exchange in all three passes.
+The blocks of text are shuffled once, compressed; Spark reuses that exchange in all three passes.
 
 Defined results: a null text counts as empty; texts shorter than ``length`` keep every byte.
 A null id counts as the smallest one. Rows with equal ids remove nothing from each other. An
@@ -192,9 +192,23 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
     return pa.Table.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(fields)], schema=pa.schema(fields))
 
 
-def _block(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each batch, whose last column is their block, compressed by block."""
+    for batch in batches:
+        block = batch.column(batch.num_columns - 1).to_numpy()
+        order = np.argsort(block, kind="stable")
+        block, batch = block[order], batch.take(pa.array(order))
+        cuts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]])) if len(block) else [0]
+        compress = zstandard.ZstdCompressor(level=1).compress
+        data = [compress(batch.slice(a, b - a).serialize()) for a, b in zip(cuts[:-1], cuts[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(block[cuts[:-1]], pa.int32()), pa.array(data, pa.binary())], ["block", "data"])
+
+
+def _block(packed: pa.Table, schema: pa.Schema) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """The documents of a block in a fixed order, their bytes in a row, where each document
     ends, and their ids in an unsigned form that sorts alike."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    table = pa.Table.from_batches([pa.ipc.read_record_batch(pa.py_buffer(decompress(d.as_py())), schema) for d in packed["data"]], schema)
     table = table.sort_by([("_doc", "ascending"), ("_bytes", "ascending")]).combine_chunks()
     texts = [c for c in table["_bytes"].chunks if len(c)]
     lengths = np.concatenate([np.diff(np.frombuffer(c.buffers()[1], np.int32)[c.offset : c.offset + len(c) + 1]) for c in texts]) if texts else np.zeros(0, np.int64)
@@ -202,9 +216,9 @@ def _block(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarra
     return table, text, np.cumsum(lengths, dtype=np.int64), table["_doc"].to_numpy().astype(np.int64).view(np.uint64) ^ TOP
 
 
-def _ask_suffixes(table: pa.Table, length: int, buckets: int) -> pa.Table:
-    number = table["_block"][0].as_py()
-    _, text, ends, ids = _block(table)
+def _ask_suffixes(docs: pa.Table, given: pa.Schema, length: int, buckets: int) -> pa.Table:
+    number = docs["block"][0].as_py()
+    _, text, ends, ids = _block(docs, given)
     bucket, around, after, before, place, count, shift = sampled_suffixes(text, ends, length)
     doc = ids[np.searchsorted(ends, place.astype(np.int64), side="right")]
     later, none = _later(bucket, around, doc), np.zeros(len(bucket), np.uint64)
@@ -263,11 +277,11 @@ def _identifier(text: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def _ask_strings(docs: pa.Table, answers: pa.Table, length: int, buckets: int) -> pa.Table:
+def _ask_strings(docs: pa.Table, answers: pa.Table, given: pa.Schema, length: int, buckets: int) -> pa.Table:
     if not len(docs) or not len(answers):
         return _table([], TO_BUCKET)
-    number = docs["_block"][0].as_py()
-    _, text, ends, ids = _block(docs)
+    number = docs["block"][0].as_py()
+    _, text, ends, ids = _block(docs, given)
     rows = [(number % buckets, number, k, d) for k, d in zip(answers["kind"].to_pylist(), answers["data"].to_pylist()) if k == COVERED]
     start, count = _runs(answers, OPEN)
     place = np.repeat(start - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum()) if len(start) else start
@@ -289,10 +303,10 @@ def _answer_strings(table: pa.Table) -> pa.Table:
     return _table(rows, TO_BLOCK)
 
 
-def _cut(docs: pa.Table, answers: pa.Table, length: int, schema: pa.Schema) -> pa.Table:
+def _cut(docs: pa.Table, answers: pa.Table, given: pa.Schema, length: int, schema: pa.Schema) -> pa.Table:
     if not len(docs):
         return schema.empty_table()
-    docs, text, ends, _ = _block(docs)
+    docs, text, ends, _ = _block(docs, given)
     place, count = _runs(answers, COVERED)
     change = np.zeros(len(text) + 1, np.int64)
     np.add.at(change, place, 1)
@@ -311,7 +325,7 @@ def _cut(docs: pa.Table, answers: pa.Table, length: int, schema: pa.Schema) -> p
             kept.append(text[a:b].tobytes())
     if as_text:
         kept = [k.decode("utf-8", "ignore") for k in kept]
-    columns = [docs[name] for name in schema.names[:-2]]
+    columns = docs.columns[: len(schema) - 2]
     return pa.Table.from_arrays([*columns, pa.array(kept, schema[-2].type), pa.array(removed, schema[-1].type)], schema=schema)
 
 
@@ -326,17 +340,19 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(size / block_bytes))
     others = [c for c in docs.columns if c not in (text, "kept", "removed")]
-    by_block = docs.select(
-        *others,
+    # Columns are told apart by their place, so that given names never clash with these.
+    numbered = docs.select(
+        *(F.col(f"`{c}`").alias(str(i)) for i, c in enumerate(others)),
         F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-(1 << 63))).alias("_doc"),
         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_bytes"),
-        F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int").alias("_block"),
-    ).groupBy("_block")
+        F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int").alias("_block"))
+    given = to_arrow_schema(numbered.schema)
+    by_block = numbered.mapInArrow(_pack_documents, "block int, data binary").groupBy("block")
     result = docs.select(*others, F.lit("" if as_text else b"").alias("kept"), F.lit(None).cast("array<struct<start: bigint, end: bigint>>").alias("removed")).schema
     schema = to_arrow_schema(result)
 
-    asked = by_block.applyInArrow(lambda t: _ask_suffixes(t, length, blocks), TO_BUCKET)
+    asked = by_block.applyInArrow(lambda d: _ask_suffixes(d, given, length, blocks), TO_BUCKET)
     answers = asked.groupBy("bucket").applyInArrow(lambda t: _answer_suffixes(t, length), TO_BLOCK)
-    asked = by_block.cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _ask_strings(d, a, length, blocks), TO_BUCKET)
+    asked = by_block.cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _ask_strings(d, a, given, length, blocks), TO_BUCKET)
     answers = asked.groupBy("bucket").applyInArrow(_answer_strings, TO_BLOCK)
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _cut(d, a, length, schema), result)
+    return by_block.cogroup(answers.groupBy("block")).applyInArrow(lambda d, a: _cut(d, a, given, length, schema), result)
