@@ -14,7 +14,7 @@ totals are the summed lengths of the items' windows, which need no pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqstats.functions.arrays import count_map, forward_windows, let, window_bounds
@@ -139,45 +139,55 @@ def pair_counts(df: DataFrame, items: str = "items", keys: list[str] | None = No
 
 
 def pair_counts_from_events(events: DataFrame, record_keys: list[str], order_cols: list[str],
-                            item: str = "item", encode: bool = True) -> DataFrame:
+                            slot: Column, item: str = "item", encode: bool = True) -> DataFrame:
     """``N(item, neighbor)`` for sequences stored as one row per element.
 
     For records too long to hold in one row (say, every request of a busy host in a
     day). Within a record, ``b`` falls in the window of ``a``'s last occurrence before
     it exactly when ``a`` occurred earlier, so ``N(a, b)`` is the number of occurrences
-    of ``b`` after the first occurrence of ``a``. That is an equi-join of each item's
-    first occurrence with the record's elements on the record keys plus an order
-    condition: no per-record list is built, the first-occurrence side of a record
-    holds one row per distinct item, and adaptive execution can split a very large
-    record's partition of the element side over several tasks. Items (which may be
+    of ``b`` after the first occurrence of ``a``. No per-record list is built: each item's
+    first occurrence is joined with the record's elements on the record keys.
+
+    ``slot`` is a coarse form of the order, such as the hour of a time. Elements are counted
+    per slot, and these counts serve all items first seen in an earlier slot; single
+    elements are compared only within the slot of the first occurrence. A record of very
+    many elements and few distinct items thus joins few rows. Items (which may be
     long texts such as request paths) are joined and counted as exact 64-bit codes.
     """
-    coded = _coded_event_counts(events, record_keys, order_cols, item, encode)
+    coded = _coded_event_counts(events, record_keys, order_cols, slot, item, encode)
     return coded.decode(coded.decode(coded.counts, "item"), "neighbor")
 
 
 def pair_frequencies_from_events(events: DataFrame, record_keys: list[str],
-                                 order_cols: list[str], item: str = "item",
+                                 order_cols: list[str], slot: Column, item: str = "item",
                                  encode: bool = True) -> DataFrame:
     """Relative frequencies for sequences stored as one row per element; totals are
     computed on item codes before the text is joined back."""
-    coded = _coded_event_counts(events, record_keys, order_cols, item, encode)
+    coded = _coded_event_counts(events, record_keys, order_cols, slot, item, encode)
     freqs = pair_frequencies_from_counts(coded.counts)
     return coded.decode(coded.decode(freqs, "item"), "neighbor")
 
 
 def _coded_event_counts(events: DataFrame, record_keys: list[str], order_cols: list[str],
-                        item: str, encode: bool) -> _Coded:
+                        slot: Column, item: str, encode: bool) -> _Coded:
     vocabulary = _checked_vocabulary(events.select(item)) if encode else None
     if vocabulary is not None:
         events = events.withColumn(item, F.xxhash64(F.col(item)))
     order = F.struct(*[F.col(c) for c in order_cols])
-    elements = events.select(*record_keys, order.alias("_o"), F.col(item).alias("neighbor"))
-    first = (events.groupBy(*record_keys, F.col(item).alias("item"))
-                   .agg(F.min(order).alias("_f")))
-    pairs = (elements.join(first, record_keys)
-                     .where((F.col("_o") > F.col("_f")) & (F.col("neighbor") != F.col("item"))))
-    counts = pairs.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    elements = events.select(*record_keys, slot.alias("_slot"), order.alias("_o"),
+                             F.col(item).alias("neighbor"))
+    first = (elements.groupBy(*record_keys, F.col("neighbor").alias("item"))
+                     .agg(F.min("_o").alias("_first"), F.min("_slot").alias("_first_slot")))
+    other = F.col("neighbor") != F.col("item")
+    per_slot = elements.groupBy(*record_keys, "_slot", "neighbor").agg(F.count(F.lit(1)).alias("n"))
+    later = (per_slot.join(first, record_keys)
+                     .where((F.col("_slot") > F.col("_first_slot")) & other))
+    within = (elements.join(first.withColumnRenamed("_first_slot", "_slot"), [*record_keys, "_slot"])
+                      .where((F.col("_o") > F.col("_first")) & other)
+                      .withColumn("n", F.lit(1).cast("bigint")))
+    columns = ["item", "neighbor", "n"]
+    counts = (later.select(columns).unionAll(within.select(columns))
+                   .groupBy("item", "neighbor").agg(F.sum("n").alias("n")))
     return _Coded(counts, vocabulary)
 
 

@@ -73,13 +73,13 @@ def test_event_row_counts_match_definition(spark, seqs):
         [(i, p, x) for i, s in enumerate(seqs) for p, x in enumerate(s)],
         "record_id long, pos int, item string")
     got = {(r[0], r[1]): r[2] for r in rows(
-        co.pair_counts_from_events(events, ["record_id"], ["pos"], "item"))}
+        co.pair_counts_from_events(events, ["record_id"], ["pos"], F.floor(F.col("pos") / 3), "item"))}
     assert got == dict(brute.pair_counts(seqs))
     text = {(r[0], r[1]): r[2] for r in rows(
-        co.pair_counts_from_events(events, ["record_id"], ["pos"], "item", encode=False))}
+        co.pair_counts_from_events(events, ["record_id"], ["pos"], F.floor(F.col("pos") / 3), "item", encode=False))}
     assert text == got
     freqs = {(r[0], r[1]): (r[2], r[3], r[4]) for r in rows(
-        co.pair_frequencies_from_events(events, ["record_id"], ["pos"], "item"))}
+        co.pair_frequencies_from_events(events, ["record_id"], ["pos"], F.floor(F.col("pos") / 3), "item"))}
     assert freqs == brute.frequencies(seqs)
 
 
