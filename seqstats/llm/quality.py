@@ -2,7 +2,8 @@
 
 Every document gets a few measures of its text. Quantile sketches of the measures, one per
 language and source, give fences: a document far outside what is usual for its own group is
-rejected. Groups of few documents use the merged sketches of their whole language. Two fixed
+rejected. Of shares where less is better only too much is judged, so that a clean document
+passes among untidy ones; words may be too short or too long. Groups of few documents use the merged sketches of their whole language. Two fixed
 rules (too few words, too many repeated passages) apply everywhere. Everything runs in
 built-in column expressions.
 
@@ -29,6 +30,8 @@ MAX_REPEATED_PERCENT = 20
 #: Measures judged by fences, with the least distance of a fence from its quartile. The
 #: distances keep groups whose values hardly vary from rejecting ordinary documents.
 FENCED = {"symbol_share": 0.02, "shout_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.2, "word_length": 3.0}
+#: The measure that has a lower fence as well.
+TWO_SIDED = "word_length"
 #: Interquartile ranges that a document may lie outside the quartiles.
 REACH = 4.0
 #: Groups of fewer documents take the fences of their language.
@@ -91,7 +94,7 @@ def _shares() -> dict[str, Column]:
 
 
 def fences(measures: DataFrame) -> DataFrame:
-    """One row per language and source: ``<measure>_low`` and ``<measure>_high``.
+    """One row per language and source: ``<measure>_high``, and ``<measure>_low`` if two-sided.
 
     The sketches of a group are built by partial aggregation, so a source with a third of
     all documents costs no more than any other, and merging them gives the language's.
@@ -105,7 +108,9 @@ def fences(measures: DataFrame) -> DataFrame:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"_{name}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest(F.lit(least), REACH * (high - low))
-        limits += [(low - reach).alias(f"{name}_low"), (high + reach).alias(f"{name}_high")]
+        limits.append((high + reach).alias(f"{name}_high"))
+        if name == TWO_SIDED:
+            limits.append((low - reach).alias(f"{name}_low"))
     return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)
 
 
@@ -120,7 +125,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     measures = with_measures(plain).select("doc_id", "lang", "source", F.xxhash64("text", "lang", "source").alias("row_hash"), "_measures.*").checkpoint()
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     shares = _shares()
-    outside = reduce(or_, [~shares[name].between(F.col(f"{name}_low"), F.col(f"{name}_high")) for name in FENCED])
+    outside = reduce(or_, [shares[name] > F.col(f"{name}_high") for name in FENCED]) | (shares[TWO_SIDED] < F.col(f"{TWO_SIDED}_low"))
     return (
         measures.join(fences(measures), F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("base_failed", base_failed)

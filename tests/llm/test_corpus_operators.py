@@ -169,6 +169,22 @@ def test_quality_measures_match_the_definition(docs, rows):
     assert judged.where("kept and base_failed").count() == 0
 
 
+def kept_by_kind(spark, groups):
+    """The share of kept documents by kind, for made-up ``groups`` of (source, kind, count, end of every second word)."""
+    rng, rows, kinds = random.Random(4), [], {}
+    for source, kind, count, mark in groups:
+        for _ in range(count):
+            kinds[len(rows)] = kind
+            rows.append((len(rows), " ".join(w + mark * (i % 2) for i, w in enumerate(rng.choices(WORDS, k=200))), "en", source))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = Counter(kinds[r.doc_id] for r in quality.keep_good_documents(docs).collect())
+    return {kind: kept[kind] / n for kind, n in Counter(kinds.values()).items()}
+
+
+def test_plain_documents_pass_in_untidy_sources(spark):
+    assert kept_by_kind(spark, [("tables", "table", 90, " |"), ("tables", "prose", 10, ""), ("news", "news", 300, "")]) == {"table": 1, "prose": 1, "news": 1}
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(2)
     sounds = {"xx": ["ka", "to", "mi", "ra"], "yy": ["sch", "ung", "pf", "eit"]}
