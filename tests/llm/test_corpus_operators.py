@@ -185,6 +185,11 @@ def test_plain_documents_pass_in_untidy_sources(spark):
     assert kept_by_kind(spark, [("tables", "table", 90, " |"), ("tables", "prose", 10, ""), ("news", "news", 300, "")]) == {"table": 1, "prose": 1, "news": 1}
 
 
+def test_junk_goes_where_it_is_common(spark):
+    groups = [("spam", "junk", 260, " $$$"), ("spam", "prose", 140, ""), ("tables", "table", 90, " |"), ("news", "news", 100, "")]
+    assert kept_by_kind(spark, groups) == {"junk": 0, "prose": 1, "table": 1, "news": 1}
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(2)
     sounds = {"xx": ["ka", "to", "mi", "ra"], "yy": ["sch", "ung", "pf", "eit"]}
