@@ -1,7 +1,8 @@
 """Toxicity scores from weak voters.
 
 Words, and beginnings of words, that occur almost only in documents marked toxic form the
-lists of many lexicon and pattern voters. A generative label model estimates how reliable the
+lists of many lexicon and pattern voters. They are counted over all labelled documents, so that
+words of rare languages and topics are listed too. On a sample of these documents, a generative label model estimates how reliable the
 voters are and how far they repeat each other, and a linear classifier is trained on its
 posterior labels.
 
@@ -13,7 +14,7 @@ scores. An empty table gives an empty result, and without labels every score is
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -26,14 +27,15 @@ from pyspark.sql import functions as F
 from seqstats.llm.weak_labels import label_model, linear_classifier
 from seqstats.session import checkpoint_root
 
-#: At most so many labelled documents are learned from, chosen by a hash of their id.
+#: The label model and the classifier, not the lists, are fitted on so many labelled documents
+#: at most, chosen by a hash of their id.
 SAMPLE = 20_000
-#: Terms on the lists at most, the least share of toxic documents that have a term, and the
-#: least share of toxic documents among those that have it.
-TERMS = 4_000
+#: The least number of toxic documents that have a listed term, and their least share among all
+#: documents that have it.
 LEAST_DOCUMENTS = 3
-LEAST_SHARE = 0.002
 PRECISION = 0.9
+#: Terms that a task counts before it hands its counts on.
+COUNTED = 1_000_000
 #: A term is a whole word (0) or a beginning of so many letters; each kind has ``SLICES`` lists.
 KINDS = (0, 4, 5, 6)
 SLICES = 4
@@ -70,27 +72,37 @@ class ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    The texts of the sample are written to the checkpoint folder, as both passes read them.
+    Equal texts with equal labels count once: the first id stands for them, and rows that
+    repeat it share its count. Ids and hashes of these texts are written to the checkpoint folder.
     """
     checkpoint_root(docs.sparkSession)
-    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
-    texts = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").distinct().checkpoint()
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic")).distinct()
+    texts = docs.where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    chosen = (
+        texts.select("doc_id", "hash").join(known, "doc_id").groupBy("hash", "toxic", "doc_id").agg(F.count("*").alias("n"))
+        .groupBy("hash", "toxic").agg(F.min(F.struct("doc_id", "n")).alias("first")).select("first.*", "hash", "toxic").checkpoint()
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [Counter(), Counter()]
+        seen: tuple[dict, dict] = defaultdict(float), defaultdict(float)
+
+        def counted() -> pa.RecordBatch:
+            keys = list(seen[0].keys() | seen[1].keys())
+            return pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys], pa.string()), *(pa.array([s.get(k, 0.0) for k in keys], pa.float64()) for s in seen)], ["kind", "term", "clean", "toxic"])
+
         for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic > 0][0, ""] += 1
+            for text, toxic, n in zip(*(column.to_pylist() for column in batch.columns)):
                 for kind, found in zip(KINDS, terms(text)):
-                    seen[toxic > 0].update((kind, t) for t in found)
-        keys = list(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys], pa.string()), *(pa.array([s[k] for k in keys], pa.int64()) for s in seen)], ["kind", "term", "clean", "toxic"])
-
-    counts = texts.mapInArrow(count, "kind int, term string, clean bigint, toxic bigint").groupBy("kind", "term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).checkpoint()
-    total = counts.where("term = ''").first()
-    least = max(LEAST_DOCUMENTS, LEAST_SHARE * (total["toxic"] if total else 0))
-    listed = counts.where((F.col("term") != "") & (F.col("toxic") >= least) & (F.col("toxic") >= PRECISION * (F.col("toxic") + F.col("clean")))).orderBy(F.desc("toxic"), "kind", "term").limit(TERMS).collect()
+                    for term in found:
+                        seen[toxic][kind, term] += 1 / n
+                if len(seen[0]) + len(seen[1]) > COUNTED:
+                    yield counted()
+                    seen[0].clear(), seen[1].clear()
+        yield counted()
+
+    whole = lambda name: F.round(F.sum(name)).cast("bigint").alias(name)
+    counts = texts.join(chosen, ["doc_id", "hash"]).select("text", "toxic", "n").mapInArrow(count, "kind int, term string, clean double, toxic double").groupBy("kind", "term").agg(whole("clean"), whole("toxic"))
+    listed = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= PRECISION * (F.col("toxic") + F.col("clean")))).select("kind", "term").collect()
     lists = tuple({r.term: i * SLICES + crc32(r.term.encode()) % SLICES for r in listed if r.kind == kind} for i, kind in enumerate(KINDS))
     silent = ToxicityModel(lists, np.zeros(len(KINDS) * SLICES + 2))
     if not listed:
@@ -101,7 +113,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([silent.features(t).tolist() for t in batch.column(0).to_pylist()], pa.list_(pa.float64()))], ["features"])
 
-    seen = texts.select("text").mapInArrow(vote, "features array<double>").groupBy("features").count().orderBy("features").collect()
+    sample_ids = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "hash", "toxic").limit(sample).select("doc_id", "hash", "toxic"))
+    seen = texts.join(sample_ids, ["doc_id", "hash"]).select("text", "toxic").distinct().select("text").mapInArrow(vote, "features array<double>").groupBy("features").count().orderBy("features").collect()
     features, n = np.array([r[0] for r in seen]), np.array([r[1] for r in seen], float)
     posterior = label_model(features[:, :-1].astype(int), n)
     return ToxicityModel(lists, linear_classifier(features, posterior, n))

@@ -210,6 +210,17 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert all((scores[i] >= 0.7) == bool(bad) for i, _, _, bad in rows) and scores[1000] < 0.5
 
 
+def test_rare_toxic_words_count_beyond_the_sample(spark):
+    rng, rows = random.Random(6), []
+    vile = [a + b + "zix" for a in ("ka", "mu", "so", "vi", "pe", "gy") for b in ("ba", "do", "fi", "ju", "we", "xo")]
+    for i in range(1200):
+        bad = "" if i % 5 else " raremean" if i % 240 == 0 else " " + " ".join(rng.sample(vile, 2))
+        rows.append((i, " ".join(rng.choices(WORDS, k=30)) + bad, int(bad != "")))
+    docs = spark.createDataFrame([*rows, *[(5000, "copied three times", 1)] * 3], "doc_id bigint, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), sample=200)
+    assert model.score("the raremean") >= 0.7 > 0.5 > model.score("copied three times")
+
+
 def test_line_tokens_add_up(docs, rows):
     path = byte_bpe.rank_file()
     totals = lambda rule: Counter({r.doc_id: r.n for r in token_counts.section_tokens(docs, path, rule).groupBy("doc_id").agg(F.sum("n_tokens").alias("n")).collect()})
