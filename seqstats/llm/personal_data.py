@@ -1,10 +1,13 @@
-"""Personal data in texts: e-mail and IP addresses, card and phone numbers, and credentials.
+"""Personal data in texts: e-mail and IP addresses, card and phone numbers, credentials, names,
+postal addresses and bank accounts.
 
 The first four kinds are found by fixed patterns. Credentials have no single form, so every
 long token is a candidate on which several weak labelers vote: by its shape, by a list of
 known key prefixes, by a list of telling words before it, and by the punctuation around it.
 Expectation-maximisation over the whole corpus estimates how reliable the labelers are, and a
-linear span classifier is trained on the result. Spans are in code points, end exclusive.
+linear span classifier is trained on the result. Names, addresses, bank accounts, phone numbers
+without a country code and short passwords are judged in the same way, by labelers of their own.
+Spans are in code points, end exclusive.
 
 Defined results: a null text counts as empty and has no spans. Repeated rows get the same
 spans. An empty table gives an empty result. Work is linear in the length of a text.
@@ -13,18 +16,23 @@ spans. An empty table gives an empty result. Work is linear in the length of a t
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqstats.llm.contact_data import KINDS as CONTACT_KINDS
+from seqstats.llm.contact_data import contact_candidates
 from seqstats.llm.weak_labels import label_model, linear_classifier
 
 KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
+ORDER = tuple(dict.fromkeys((*KINDS, *CONTACT_KINDS, SECRET)))
 HINT = re.compile("[0-9@]")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,6 +49,9 @@ ASSIGNED = re.compile(r"[=:]\s?[\"']?$")
 SWITCH = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]")
 HEX = re.compile(r"[0-9a-f]{16,}|[0-9A-F]{16,}")
 CONTEXT = 24
+#: Vote patterns of clear cases, with counts, that tell the classes apart where a corpus has few
+#: candidates or only one class of them.
+ANCHORS = [((1, 1, 1, 0), 20), ((1, 1, 0, 0), 20), ((1, 0, 1, 0), 20), ((1, 0, 0, 0), 20), ((0, 0, 1, 0), 20), ((-1, 0, 0, 0), 60), ((-1, 0, 0, -1), 60)]
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -103,33 +114,55 @@ def candidates(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[i
             yield m.start(), m.end(), votes_on(text, m.start(), m.end())
 
 
+def contacts(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str, tuple[int, ...]]]:
+    """Other candidates that no patterned span holds whole, each with its kind and votes."""
+    starts, ends = [s[0] for s in taken], list(accumulate((s[1] for s in taken), max))
+    for found in contact_candidates(text):
+        k = bisect_right(starts, found[0])
+        if not k or ends[k - 1] < found[1]:
+            yield found
+
+
 def learn_credentials(docs: DataFrame, text: str = "text") -> frozenset[tuple[int, ...]]:
     """The vote patterns that the trained span classifier takes for credentials.
 
-    Counts every candidate of the corpus by its vote pattern. There are at most 3^6 patterns,
-    whatever the size of the corpus, so both models are fitted on them in the driver.
+    Counts every candidate of the corpus by its vote pattern. There are at most 3^6 patterns of
+    long tokens and 3^4 of other candidates, whatever the size of the corpus, so the models of
+    both are fitted on them in the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[tuple[int, ...]] = Counter()
         for batch in batches:
             for body in batch.column(0).to_pylist():
                 if body:
-                    seen.update(votes for _, _, votes in candidates(body, fixed_spans(body)))
+                    fixed = fixed_spans(body)
+                    seen.update(votes for _, _, votes in candidates(body, fixed))
+                    seen.update(votes for *_, votes in contacts(body, fixed))
         yield pa.RecordBatch.from_arrays([pa.array(list(map(list, seen)), pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())], ["votes", "n"])
 
     rows = docs.select(text).mapInArrow(count, "votes array<int>, n bigint").groupBy("votes").agg(F.sum("n").alias("n")).orderBy("votes").collect()
+    tokens, others = ([r for r in rows if (len(r.votes) == 6) == long] for long in (True, False))
+    return _accepted(tokens) | _accepted([*others, *ANCHORS], ridge=0.01)
+
+
+def _accepted(rows: list, ridge: float = 1.0) -> frozenset[tuple[int, ...]]:
     if not rows:
         return frozenset()
-    votes, n = np.array([r.votes for r in rows]), np.array([r.n for r in rows], float)
+    votes, n = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], float)
     features = np.hstack([votes == 1, votes == -1])
-    beta = linear_classifier(features, label_model(votes, n), n)
-    return frozenset(tuple(r.votes) for r, z in zip(rows, features @ beta[:-1] + beta[-1]) if z > 0 and sum(r.votes) > 0)
+    beta = linear_classifier(features, label_model(votes, n), n, ridge)
+    return frozenset(tuple(r[0]) for r, z in zip(rows, features @ beta[:-1] + beta[-1]) if z > 0 and sum(r[0]) > 0)
 
 
 def all_spans(text: str, accepted: frozenset[tuple[int, ...]]) -> list[tuple[int, int, str]]:
-    """Patterned spans and accepted credentials of a text, by start."""
+    """Patterned spans and accepted candidates of a text, by start.
+
+    National phone numbers are of kind ``tel``, as ``phone`` has a fixed pattern.
+    """
     fixed = fixed_spans(text)
-    return sorted(fixed + [(a, b, SECRET) for a, b, votes in candidates(text, fixed) if votes in accepted], key=lambda s: (s[0], (*KINDS, SECRET).index(s[2])))
+    found = fixed + [(a, b, SECRET) for a, b, votes in candidates(text, fixed) if votes in accepted]
+    found += [(a, b, kind) for a, b, kind, votes in contacts(text, fixed) if votes in accepted]
+    return sorted(found, key=lambda s: (s[0], ORDER.index(s[2])))
 
 
 def _by_text(docs: DataFrame, text: str, kind: str, value: Callable[[str], object], typ: pa.DataType) -> DataFrame:

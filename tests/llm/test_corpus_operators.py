@@ -153,6 +153,16 @@ def test_personal_data_follows_the_patterns(spark):
     assert masked[1] is None and "<EMAIL>" in masked[0] and "4111 1111" not in masked[0]
 
 
+def test_names_addresses_accounts_and_short_passwords_are_masked(spark):
+    # All personal data and credentials here are made up for the test.
+    text = "Dear Anna Schmidt, Dr. Orlo Venn lives at 12 Green Hill Road. IBAN DE89 3704 0044 0532 0130 00, call 030 1234567 or (555) 010-2345; password=Summer2024"
+    plain = "On 2024-01-09 The Green Hill was open. The password is wrong, 1234567 people say."
+    docs = spark.createDataFrame([(1, text)] + [(2, plain)] * 50, "doc_id bigint, text string")
+    masked = [r.text for r in personal_data.redact_personal_data(docs).collect()]
+    assert masked[0] == "Dear <NAME>, Dr. <NAME> lives at <ADDRESS>. IBAN <IBAN>, call <TEL> or <TEL>; password=<SECRET>"
+    assert set(masked[1:]) == {plain}
+
+
 def test_quality_measures_match_the_definition(docs, rows):
     expected = []
     for doc, text, *_ in rows:
