@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqstats.llm import byte_bpe, language, lattice, packing, personal_data, quality, simhash, substring_dedup, token_counts, toxicity
+from seqstats.llm import byte_bpe, language, lattice, license_scan, packing, personal_data, quality, simhash, substring_dedup, token_counts, toxicity
 from seqstats.sources.tables import table_path
 
 
@@ -91,3 +91,14 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the smallest id among its near copies."""
     return simhash.simhash_components(_documents(spark, base_dir)).select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licenses and rights notices of every document, and where its exact phrases stand."""
+    phrases = F.filter("findings", lambda f: f["phrase"])
+    starts = F.transform(phrases, lambda f: f["start"])
+    labels = lambda findings: F.array_join(F.array_sort(F.array_distinct(F.transform(findings, lambda f: f["label"]))), ",")
+    score = F.coalesce(F.array_max(F.transform("findings", lambda f: f["confidence"])), F.lit(0.0))
+    return license_scan.scan_licenses(_documents(spark, base_dir)).select(
+        "doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("findings")).alias("labels"), score.alias("score"))
