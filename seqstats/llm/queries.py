@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqstats.llm import byte_bpe, language, lattice, license_scan, packing, personal_data, quality, simhash, substring_dedup, token_counts, toxicity
+from seqstats.llm import byte_bpe, language, lattice, lexical_search, license_scan, packing, personal_data, quality, simhash, substring_dedup, token_counts, toxicity
 from seqstats.sources.tables import table_path
 
 
@@ -102,3 +102,8 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     return license_scan.scan_licenses(_documents(spark, base_dir)).select(
         "doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         labels(phrases).alias("base_labels"), labels(F.col("findings")).alias("labels"), score.alias("score"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.rank_documents(_documents(spark, base_dir), _table(spark, base_dir, "benchmark"))
