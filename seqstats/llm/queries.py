@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqstats.llm import byte_bpe, language, lattice, lexical_search, license_scan, packing, personal_data, quality, simhash, substring_dedup, token_counts, toxicity
+from seqstats.llm import byte_bpe, language, lattice, lexical_search, license_scan, packing, personal_data, phrases, quality, simhash, substring_dedup, token_counts, toxicity
 from seqstats.sources.tables import table_path
 
 
@@ -107,3 +107,8 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten documents that share the most telling terms with each benchmark item."""
     return lexical_search.rank_documents(_documents(spark, base_dir), _table(spark, base_dir, "benchmark"))
+
+
+def telling_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phrases of two to five words that stand together far more often than by chance."""
+    return phrases.collocations(_documents(spark, base_dir))
