@@ -7,6 +7,8 @@ the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,8 @@ def weblog_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_log_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per entry: host (first field) and size text (last field), unparsed."""
-    entries = weblog.dedup_entries(tables.weblog_lines(spark, base_dir).select("entry_id", "line"))
-    return weblog.extract_log_fields(entries).select("entry_id", "host", "size_text")
+    fields = weblog.extract_log_fields(tables.weblog_lines(spark, base_dir))
+    return weblog.dedup_entries(fields.select("entry_id", "host", "size_text"))
 
 
 def keep_integer_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,14 +123,13 @@ def page_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Written once, as the jobs on page transitions read them several times.
     """
-    entries = weblog.dedup_entries(tables.weblog_lines(spark, base_dir).select("entry_id", "line"))
-    entries = (weblog.extract_log_fields(entries)
-               .transform(weblog.with_event_time)
-               .transform(weblog.with_request_path)
-               .filter(F.col("event_time").isNotNull() & F.col("path").isNotNull()))
-    return materialize(entries.select("host", F.to_date("event_time").alias("day"),
-                                        "event_time", "entry_id", "path"),
-                         new_work_dir(spark, "page_visits"))
+    fields = (weblog.extract_log_fields(tables.weblog_lines(spark, base_dir))
+              .transform(weblog.with_event_time)
+              .transform(weblog.with_request_path)
+              .filter(F.col("event_time").isNotNull() & F.col("path").isNotNull()))
+    entries = weblog.dedup_entries(fields.select("host", F.to_date("event_time").alias("day"),
+                                                 "event_time", "entry_id", "path"))
+    return materialize(entries, new_work_dir(spark, "page_visits"))
 
 
 def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,9 +140,9 @@ def host_path_transition_frequencies(spark: SparkSession, base_dir: str) -> Data
 
 def host_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host and HTTP status of well-formed entries: entries and bytes sent."""
-    entries = weblog.dedup_entries(tables.weblog_lines(spark, base_dir))
-    parsed = weblog.classify_lines(entries).filter(F.col("reason").isNull())
-    return (parsed.groupBy("host", "status")
+    parsed = weblog.classify_lines(tables.weblog_lines(spark, base_dir)).filter(F.col("reason").isNull())
+    return (weblog.dedup_entries(parsed.select("entry_id", "host", "status", "bytes"))
+                  .groupBy("host", "status")
                   .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes")))
 
 
@@ -158,11 +159,10 @@ def size_summaries_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def host_totals_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored per-host byte totals, merged one arrival day at a time."""
-    entries = _entries(spark, base_dir, keep=["received_at"]).select(
-        F.to_date("received_at").alias("day"), "host", F.col("size").alias("total"),
-        F.lit(1).cast("bigint").alias("n"))
+    lines = tables.weblog_lines(spark, base_dir).withColumn("day", F.to_date("received_at"))
     store = UpsertStore(spark, new_work_dir(spark, "host_totals"), ["host"], ["total", "n"])
-    _merge_in_runs(store, entries, "day")
+    _merge_in_runs(store, lines, "day", lambda new: weblog.counted_entries(new, keep=["day"]).select(
+        "day", "host", F.col("size").alias("total"), F.lit(1).cast("bigint").alias("n")))
     return store.table().select("host", "total", "n",
                                 (F.col("total").cast("double") / F.col("n")).alias("mean"))
 
@@ -193,11 +193,9 @@ def word_count_per_document(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_count_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored word counts, merged one text file at a time."""
-    tokens = words.tokenize_words(tables.prose_lines(spark, base_dir), keep=["doc_name"],
-                                  with_pos=False)
-    rows = tokens.select("doc_name", "word", F.lit(1).cast("bigint").alias("n"))
     store = UpsertStore(spark, new_work_dir(spark, "word_counts"), ["word"], ["n"])
-    _merge_in_runs(store, rows, "doc_name")
+    _merge_in_runs(store, tables.prose_lines(spark, base_dir), "doc_name",
+                   lambda new: words.word_count(new, keys=["doc_name"]))
     return store.table()
 
 
@@ -295,9 +293,11 @@ def occurrence_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per item, the element-wise sum of its per-position count maps."""
-    stripes = co.occurrence_stripes(_sequences(spark, base_dir, keep=["line"]))
-    return co.merge_stripes(stripes, ["item"])
+    """Per item, the element-wise sum of its per-position count maps.
+
+    That sum holds the item's pair counts, so these are folded and no map per position is built.
+    """
+    return co.counts_to_stripes(co.pair_counts(_sequences(spark, base_dir, keep=["line"])), ["item"])
 
 
 def normalize_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -348,9 +348,9 @@ def top_following_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pair_counts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored co-occurrence counts, merged one source batch at a time."""
-    counts = co.pair_counts(_sequences(spark, base_dir, keep=["source"]), keys=["source"])
     store = UpsertStore(spark, new_work_dir(spark, "pair_counts"), ["item", "neighbor"], ["n"])
-    _merge_in_runs(store, counts, "source")
+    _merge_in_runs(store, _sequences(spark, base_dir, keep=["source"]), "source",
+                   lambda new: co.pair_counts(new, keys=["source"]))
     return store.table()
 
 
@@ -464,11 +464,11 @@ def quarterly_bootstrap_present(spark: SparkSession, base_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- helpers
 
-def _merge_in_runs(store: UpsertStore, rows: DataFrame, batch_col: str) -> None:
-    """Merge like arriving data: the first batch alone, then everything pending, then
-    the first batch again (a no-op, which the ledger guarantees)."""
-    first = rows.agg(F.min(batch_col)).head()[0]
-    one = rows.filter(F.col(batch_col) == F.lit(first))
-    store.merge(one, batch_col)
-    store.merge(rows, batch_col)
-    store.merge(one, batch_col)
+def _merge_in_runs(store: UpsertStore, raw: DataFrame, batch_col: str,
+                   prepare: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge like arriving data: the first batch alone, then everything, then the first batch
+    again (a no-op, which the ledger guarantees). Only raw rows of new batches are prepared."""
+    first = raw.agg(F.min(batch_col)).head()[0]
+    one = raw.filter(F.col(batch_col) == F.lit(first))
+    for arrived in (one, raw, one):
+        store.merge(prepare(store.unmerged(arrived, batch_col)), batch_col)

@@ -58,3 +58,25 @@ def test_first_merge_without_rows_stores_an_empty_table(spark):
     data = spark.createDataFrame([("d1", "a", 1)], "batch string, k string, n long")
     assert not store.merge(data.limit(0), "batch") and rows(store.table()) == []
     assert store.merge(data, "batch") and rows(store.table()) == [("a", 1)]
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark):
+    store = UpsertStore(spark, tempfile.mkdtemp(prefix="store-"), ["k"], ["n"], buckets=16)
+    schema = "batch string, k string, n long"
+    store.merge(spark.createDataFrame([("d1", f"k{i}", i) for i in range(200)], schema), "batch")
+    before = store.bucket_folders()
+    assert len(before) == 16
+    # A later handle that asks for another number of buckets uses the stored one.
+    later = UpsertStore(spark, store.path, ["k"], ["n"], buckets=5)
+    later.merge(spark.createDataFrame([("d2", "k7", 1), ("d2", "k7", 2), ("d3", "k7", 4)], schema), "batch")
+    after = store.bucket_folders()
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert dict(rows(store.table())) == {f"k{i}": i + 7 * (i == 7) for i in range(200)}
+
+
+def test_unmerged_leaves_out_merged_batches(spark):
+    store = UpsertStore(spark, tempfile.mkdtemp(prefix="store-"), ["k"], ["n"])
+    data = spark.createDataFrame([("d1", "a", 1), ("d2", "a", 5)], "batch string, k string, n long")
+    assert store.unmerged(data, "batch").count() == 2
+    store.merge(data.filter("batch = 'd1'"), "batch")
+    assert rows(store.unmerged(data, "batch")) == [("d2", "a", 5)]
