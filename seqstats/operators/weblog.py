@@ -150,3 +150,12 @@ def classify_lines(entries: DataFrame) -> DataFrame:
         *[p[c].alias(c) for c in ["host", "event_time", "method", "path", "status",
                                    "bytes", "referer", "agent"]],
         reason.alias("reason"))
+
+
+def well_formed(lines: DataFrame, *columns: str) -> DataFrame:
+    """Well-formed entries, each once: ``entry_id`` and the parsed ``columns``.
+
+    Lines are parsed before copies are removed, so the shuffle moves only these columns.
+    """
+    parsed = classify_lines(lines).filter(F.col("reason").isNull())
+    return dedup_entries(parsed.select("entry_id", *columns))

@@ -19,10 +19,8 @@ from seqstats.sources import tables
 
 
 def _requests(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
-    """Well-formed log entries, each once. Lines are parsed before copies are removed, so
-    the shuffle moves only the columns asked for."""
-    parsed = weblog.classify_lines(tables.weblog_lines(spark, base_dir))
-    return weblog.dedup_entries(parsed.filter(F.col("reason").isNull()).select("entry_id", *columns))
+    """Well-formed entries of the access log, each once."""
+    return weblog.well_formed(tables.weblog_lines(spark, base_dir), *columns)
 
 
 def log_quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,6 +37,12 @@ def client_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.client_sessions(_requests(spark, base_dir, "host", "event_time", "path", "bytes"))
 
 
+def session_length_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number, mean requests and median length of the second site's sessions per day and server."""
+    return visits.session_lengths(weblog.well_formed(tables.visit_lines(spark, base_dir),
+                                                     "host", "event_time", "server", "bytes"))
+
+
 def log_summary_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests and bytes per client host and day, in the log and in the summaries."""
     exact = lambda column: F.sum(F.col(column).cast("decimal(20,0)")).cast("decimal(38,0)")

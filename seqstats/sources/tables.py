@@ -11,6 +11,7 @@ SCHEMAS = {
     "series_lines": "line_id bigint, file_name string, line_no int, line string",
     "size_summaries": ("summary_id bigint, collector string, window_start timestamp_ntz, "
                        "host string, bytes_total bigint, requests bigint"),
+    "visit_lines": "entry_id bigint, server string, received_at timestamp_ntz, line string",
 }
 
 
@@ -45,3 +46,7 @@ def series_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def size_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "size_summaries")
+
+
+def visit_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "visit_lines")

@@ -9,36 +9,23 @@ arrive.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqstats.functions.text import split_items
 from seqstats.functions.arrays import forward_windows
-from seqstats.operators import series, weblog, words
+from seqstats.operators import series, visits, weblog, words
+from seqstats.plans.store import materialize
+from seqstats.session import new_work_dir
 from seqstats.sources.tables import SCHEMAS
 from seqstats.streaming.sinks import changelog_writer, read_latest, split_writer
 
-# How far files may arrive out of the order of their lines' arrival times. All watermarks
-# follow the collector's clock; the times that clients and servers write into their lines
-# may be wrong and never close anything.
-LATE_DELAY = "5 days"
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
-
-def utc_instant(ntz: Column) -> Column:
-    """A zone-less UTC time as an instant (watermarks need instants), independent of
-    the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ntz))
-
-
-def utc_wall_time(instant: Column) -> Column:
-    """An instant back as a zone-less UTC time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+# How long after an entry was read a redelivered copy of it is still recognised. The watermark
+# follows the time at which a line is read, which Spark stores with each micro-batch. No time
+# written by clients, servers or collectors closes anything, so no line comes too late to count.
+COPIES_WITHIN = "5 days"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
@@ -56,16 +43,11 @@ def _start(df: DataFrame, checkpoint_dir: str, writer, mode: str = "update") ->
                .trigger(availableNow=True)
                .start())
     query.awaitTermination()
-    late = sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress
-               for state in json.loads(progress.json)["stateOperators"])
-    if late:
-        raise RuntimeError(f"{late} rows arrived more than {LATE_DELAY} out of order and were "
-                           f"not counted; start again with a longer delay")
 
 
 def _dedup_log(stream: DataFrame) -> DataFrame:
-    return (stream.withColumn("_arrival", utc_instant(F.col("received_at")))
-                  .withWatermark("_arrival", LATE_DELAY)
+    return (stream.withColumn("_read", F.current_timestamp())
+                  .withWatermark("_read", COPIES_WITHIN)
                   .dropDuplicatesWithinWatermark(["entry_id"]))
 
 
@@ -93,7 +75,7 @@ def host_mean(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_di
     """Running total, count and mean response size per host; copies add nothing."""
     entries = _dedup_log(read_stream(spark, source_dir, "weblog_lines", max_files_per_trigger))
     agg = (_counted(entries, []).groupBy("host")
-           .agg(F.sum("size").alias("total"), F.count("size").alias("n")))
+           .agg(F.sum(F.col("size").cast("decimal(20,0)")).alias("total"), F.count("size").alias("n")))
     _start(agg, checkpoint_dir, changelog_writer(sink_dir))
 
 
@@ -106,24 +88,23 @@ def host_hourly_bytes(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                       sink_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Bytes per host and event-time hour, however late a line is.
 
-    Sums are kept per hour of arrival as well, so the state of an arrival hour can be
-    dropped while its event hours still grow by later arrivals.
+    Sums are kept per hour of reading as well, so the state of such an hour can be dropped
+    while its event hours still grow by lines read later.
     """
     entries = _dedup_log(read_stream(spark, source_dir, "weblog_lines", max_files_per_trigger))
     timed = weblog.with_event_time(entries).filter(F.col("event_time").isNotNull())
-    agg = (_counted(timed, ["event_time", "_arrival"])
-           .groupBy("host", F.window("_arrival", "1 hour").alias("w"),
+    agg = (_counted(timed, ["event_time", "_read"])
+           .groupBy("host", F.window("_read", "1 hour").alias("w"),
                     F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"))
-           .agg(F.count("size").alias("n"), F.sum("size").alias("total"))
-           .select("host", "window_start", utc_wall_time(F.col("w.start")).alias("arrived"),
-                   "n", "total"))
+           .agg(F.count("size").alias("n"), F.sum(F.col("size").cast("decimal(20,0)")).alias("total"))
+           .select("host", "window_start", F.col("w.start").alias("read_in"), "n", "total"))
     _start(agg, checkpoint_dir, changelog_writer(sink_dir))
 
 
 def host_hourly_bytes_result(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return (read_latest(spark, sink_dir, ["host", "window_start", "arrived"])
+    return (read_latest(spark, sink_dir, ["host", "window_start", "read_in"])
             .groupBy("host", "window_start")
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            .agg(F.sum("n").alias("n"), F.sum("total").cast("bigint").alias("total"))
             .select("host", "window_start", "n", "total",
                     (F.col("total").cast("double") / F.col("n")).alias("mean")))
 
@@ -175,3 +156,43 @@ def quarterly_moments(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 def quarterly_moments_result(spark: SparkSession, sink_dir: str) -> DataFrame:
     return read_latest(spark, sink_dir, ["quarter"])
+
+
+def _session_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Join each micro-batch's visits with the stored sessions of the same hosts.
+
+    Only sessions that change are written. One that was joined to an earlier session, or now
+    starts earlier, gets a row with 0 requests under its old start, which readers leave out.
+    """
+    keys = ["host", "started_at"]
+    values = ["first", "last", "requests", "bytes"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        start = F.col("first.event_time").alias("started_at")
+        pieces = materialize(visits.visit_pieces(batch).select("host", start, *values),
+                             new_work_dir(spark, "visit_pieces"))
+        if batch_id == 0:
+            changed = visits.join_pieces(pieces).select("host", start, *values)
+        else:
+            known = (read_latest(spark, path, keys, before=batch_id).filter("requests > 0")
+                     .join(pieces.select("host").distinct(), "host", "left_semi"))
+            joined = visits.join_pieces(known.unionByName(pieces)).select("host", start, *values)
+            gone = known.join(joined, keys, "left_anti").withColumn("requests", F.lit(0).cast("bigint"))
+            changed = joined.join(known, [*keys, "requests"], "left_anti").unionByName(gone)
+        changed.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
+    return write
+
+
+def client_sessions(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Keep clients' sessions up to date; a late line lengthens or joins sessions where its own
+    time puts it."""
+    lines = read_stream(spark, source_dir, "visit_lines", max_files_per_trigger)
+    requests = weblog.classify_lines(_dedup_log(lines)).filter(F.col("reason").isNull())
+    _start(requests.select("entry_id", "host", "event_time", "path", "bytes"), checkpoint_dir,
+           _session_writer(sink_dir), mode="append")
+
+
+def client_sessions_result(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return visits.describe_sessions(read_latest(spark, sink_dir, ["host", "started_at"]).filter("requests > 0"))

@@ -31,10 +31,12 @@ def split_writer(path: str, column: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
     """The current table of a changelog sink: for each key, its row from the last batch
-    that updated it."""
+    that updated it. With ``before``, the table as it was before that batch."""
     log = spark.read.parquet(path)
+    if before is not None:
+        log = log.filter(F.col("batch_id") < before)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = (log.groupBy(*keys)
                  .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")))

@@ -6,7 +6,7 @@ import datetime
 import math
 from collections import Counter
 
-TABLES = ["weblog_lines", "prose_lines", "item_lines", "series_lines", "size_summaries"]
+TABLES = ["weblog_lines", "prose_lines", "item_lines", "series_lines", "size_summaries", "visit_lines"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:

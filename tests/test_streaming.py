@@ -1,9 +1,10 @@
 """A streaming job stopped and restarted from its checkpoint gives the batch result."""
 
+import datetime as dt
 import tempfile
 
 from conftest import rows
-from seqstats.operators import words
+from seqstats.operators import visits, weblog, words
 from seqstats.streaming import jobs as sj
 
 
@@ -32,3 +33,36 @@ def test_quarterly_moments_stream(spark):
     got = {r[0]: r[1:] for r in rows(sj.quarterly_moments_result(spark, f"{work}/sink"))}
     assert got["Q1"][0] == 3 and abs(got["Q1"][2] - 0.816497) < 1e-6
     assert got["Q3"] == (1, 7.0, 0.0)
+
+
+def _log_lines(spark, entries):
+    """Made-up log lines from (entry_id, host, minute of the request, day it was received)."""
+    start = dt.datetime(2026, 3, 1)
+    return spark.createDataFrame(
+        [(i, "s", start + dt.timedelta(days=day),
+          f'{host} - - [{start + dt.timedelta(minutes=m):%d/%b/%Y:%H:%M:%S} +0000] "GET /{i} HTTP/1.1" 200 9223372036854775807')
+         for i, host, m, day in entries], "entry_id long, server string, received_at timestamp_ntz, line string")
+
+
+def test_lines_count_however_late_they_were_received(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    for k, entries in enumerate([[(1, "a", 0, 20), (2, "a", 1, 20)], [(3, "a", 2, 0), (1, "a", 0, 20)]]):
+        _log_lines(spark, entries).write.parquet(f"{work}/source/part={k}")
+        sj.host_mean(spark, f"{work}/source", f"{work}/ckpt", f"{work}/sink")
+    assert rows(sj.host_mean_result(spark, f"{work}/sink")) == [("a", 3, float(2**63 - 1))]
+
+
+def test_late_requests_lengthen_and_join_sessions(spark):
+    """The third file joins two sessions of a, starts one of b earlier and repeats an entry."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    files = [[(1, "a", 0, 0), (2, "a", 60, 0), (3, "b", 50, 0), (4, "c", 5, 0)],
+             [(5, "a", 200, 0), (6, "c", 6, 0)],
+             [(7, "a", 30, 9), (8, "b", 40, 9), (2, "a", 60, 0)]]
+    for k, entries in enumerate(files):
+        _log_lines(spark, entries).write.parquet(f"{work}/source/part={k}")
+        sj.client_sessions(spark, f"{work}/source", f"{work}/ckpt", f"{work}/sink")
+    found = rows(sj.client_sessions_result(spark, f"{work}/sink"))
+    every = _log_lines(spark, [e for f in files for e in f])
+    requests = weblog.well_formed(every, "host", "event_time", "path", "bytes")
+    assert sorted(found) == sorted(rows(visits.client_sessions(requests)))
+    assert [(r[0], r[3]) for r in sorted(found)] == [("a", 3), ("a", 1), ("b", 2), ("c", 2)]
