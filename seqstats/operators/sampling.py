@@ -8,7 +8,7 @@ partial aggregate: there is no loop on the driver and no per-replicate job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqstats.functions.sampling import RESAMPLE_TAG, SAMPLE_TAG, poisson_draw, uniform
@@ -88,3 +88,14 @@ def bootstrap_stats(df: DataFrame, keys: list[str], value: str, id_cols: list[st
                       / replicates).alias("mean"),
                      (F.coalesce(F.sum(F.when(resampled, F.col("std"))), F.lit(0.0))
                       / replicates).alias("std")))
+
+
+def fixed_sample(df: DataFrame, keys: list[str], size: int, id_cols: list[str], seed: int = 42) -> DataFrame:
+    """``size`` rows of each group drawn without replacement, or all of a smaller group.
+
+    They are the rows with the smallest hashes of seed and id. Each task keeps only its own
+    ``size`` smallest of a group before the shuffle, however large the group is.
+    """
+    ids = [F.col(c) for c in id_cols]
+    draw = Window.partitionBy(*keys).orderBy(F.xxhash64(F.lit(SAMPLE_TAG), F.lit(int(seed)), *ids), *ids)
+    return df.withColumn("_rank", F.row_number().over(draw)).filter(F.col("_rank") <= size).drop("_rank")

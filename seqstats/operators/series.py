@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqstats.functions.series import (HEADER_FIRST_FIELD, csv_fields, first_field,
-                                       quarter_label, strict_double)
+from seqstats.functions.series import (HEADER_FIRST_FIELD, UNMATCHED_QUARTER, csv_fields,
+                                       first_field, quarter_label, strict_double)
 
 
 def drop_header_rows(df: DataFrame, line: str = "line",
@@ -69,3 +69,39 @@ def order_by_key(df: DataFrame, keys: list[str], within_partitions: bool = False
     if within_partitions:
         return df.sortWithinPartitions(*keys)
     return df.orderBy(*keys)
+
+
+def quarterly_means(readings: DataFrame) -> DataFrame:
+    """Mean reading per file, year and quarter; times between quarters are left out."""
+    return (readings.filter(F.col("quarter") != UNMATCHED_QUARTER)
+                    .groupBy("file_name", F.col("time").try_cast("int").alias("year"), "quarter")
+                    .agg(F.avg("value").alias("mean")))
+
+
+def level_breaks(means: DataFrame) -> DataFrame:
+    """The clearest change of level in each file's quarterly ``means``.
+
+    The mean of each quarter of the year is taken off first, so seasons are no change. Two running
+    sums then give, for every place to cut, the share of the squared deviations that two levels
+    explain and one does not (``gain``). The cut with the highest gain is kept, the earliest of
+    equal ones. All readings of one file meet in one task; there are four a year.
+    """
+    file = Window.partitionBy("file_name")
+    in_time = file.orderBy("year", "quarter")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    season = F.avg("mean").over(Window.partitionBy("file_name", "quarter"))
+    x = F.col("x")
+    cuts = (means.withColumn("x", F.col("mean") - season)
+                 .withColumn("flat", F.max(F.abs(x)).over(file) <= 1e-12 * F.max(F.abs("mean")).over(file))
+                 .withColumn("n", F.count(x).over(file)).withColumn("total", F.sum(x).over(file))
+                 .withColumn("squares", F.sum(x * x).over(file))
+                 .withColumn("n_before", F.count(x).over(earlier)).withColumn("before", F.sum(x).over(earlier))
+                 .filter((F.col("n_before") > 0) & ~F.col("flat")))
+    before = F.col("before") / F.col("n_before")
+    after = (F.col("total") - F.col("before")) / (F.col("n") - F.col("n_before"))
+    mean = F.col("total") / F.col("n")
+    explained = F.col("n_before") * (before - mean) ** 2 + (F.col("n") - F.col("n_before")) * (after - mean) ** 2
+    gain = explained / (F.col("squares") - F.col("n") * mean ** 2)
+    found = cuts.select("file_name", "year", "quarter", before.alias("level_before"), after.alias("level_after"), gain.alias("gain"))
+    best = file.orderBy(F.round("gain", 9).desc(), "year", "quarter")
+    return found.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") == 1).drop("_rank")

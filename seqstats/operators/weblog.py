@@ -159,3 +159,17 @@ def well_formed(lines: DataFrame, *columns: str) -> DataFrame:
     """
     parsed = classify_lines(lines).filter(F.col("reason").isNull())
     return dedup_entries(parsed.select("entry_id", *columns))
+
+
+def usage_subtotals(requests: DataFrame, keys: list[str]) -> DataFrame:
+    """Requests, distinct hosts and bytes for every choice of ``keys``; a null key means all values.
+
+    Requests are summed per keys and host first, so what is repeated for the subtotals are these
+    sums. Hosts are told apart by a shuffle on keys and host, which spreads every subtotal,
+    also the grand total, over all tasks.
+    """
+    size = F.coalesce("bytes", F.lit(0)).cast("decimal(20,0)")
+    sums = requests.groupBy(*keys, "host").agg(F.count(F.lit(1)).alias("requests"), F.sum(size).alias("bytes"))
+    return (sums.cube(*keys)
+                .agg(F.sum("requests").alias("requests"), F.count_distinct("host").alias("clients"),
+                     F.sum("bytes").cast("decimal(38,0)").alias("bytes")))

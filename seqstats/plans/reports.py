@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqstats.functions.series import UNMATCHED_QUARTER
 from seqstats.operators import cooccurrence as co
-from seqstats.operators import sampling, series, visits, weblog, words
+from seqstats.operators import frequent, sampling, series, summaries, visits, weblog, words
+from seqstats.operators.asof import latest_earlier
 from seqstats.plans.queries import FRACTION, REPLICATES, SEED, page_visits
 from seqstats.plans.store import materialize
 from seqstats.session import new_work_dir
 from seqstats.sources import tables
 
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+PER_QUARTER = 100
+
 
 def _requests(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     """Well-formed entries of the access log, each once."""
@@ -78,12 +81,14 @@ def page_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.page_importance(requests.select("path").distinct(), moves)
 
 
+def _quarterly_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = tables.series_lines(spark, base_dir)
+    return series.quarterly_means(series.parse_readings(lines, keep=["file_name"]))
+
+
 def quarterly_change_on_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean reading per export file, year and quarter beside that of the year before."""
-    means = (series.parse_readings(tables.series_lines(spark, base_dir), keep=["file_name"])
-             .filter(F.col("quarter") != UNMATCHED_QUARTER)
-             .groupBy("file_name", F.col("time").try_cast("int").alias("year"), "quarter")
-             .agg(F.avg("value").alias("mean")))
+    means = _quarterly_means(spark, base_dir)
     earlier = Window.partitionBy("file_name", "quarter").orderBy("year")
     previous = F.when(F.lag("year").over(earlier) == F.col("year") - 1, F.lag("mean").over(earlier))
     return (means.withColumn("previous_mean", previous)
@@ -100,3 +105,58 @@ def word_weights_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return (counts.join(per_word, "word")
                   .select("doc_name", "word", "n", "files",
                           (F.col("n") * F.ln(F.lit(float(n_files)) / F.col("files"))).alias("weight")))
+
+
+def page_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct clients of every page per day, week and four weeks, from stored daily summaries."""
+    days = summaries.page_days(_requests(spark, base_dir, "host", "event_time", "path"))
+    return summaries.page_reach(materialize(days, new_work_dir(spark, "page_days")))
+
+
+def host_size_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percentiles of the response size per client host, from stored daily summaries."""
+    days = summaries.size_days(weblog.counted_entries(tables.weblog_lines(spark, base_dir), keep=["received_at"]))
+    return summaries.size_percentiles(materialize(days, new_work_dir(spark, "size_days")), PERCENTILES)
+
+
+def log_usage_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, clients and bytes by server, day and status, with all subtotals."""
+    requests = _requests(spark, base_dir, "server", "event_time", "status", "host", "bytes")
+    return weblog.usage_subtotals(requests.withColumn("day", F.to_date("event_time")), ["server", "day", "status"])
+
+
+def request_size_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request's size beside the latest hourly mean of its host that was known by then."""
+    columns = ["summary_id", "host", "window_start", "requests", "bytes_total"]
+    total = lambda column: F.sum(F.col(column).cast("decimal(20,0)"))
+    hours = (weblog.dedup_entries(tables.size_summaries(spark, base_dir).select(*columns)
+                                  .filter(F.col("host").isNotNull()), "summary_id")
+             .groupBy("host", "window_start").agg(total("requests").alias("requests"), total("bytes_total").alias("bytes"))
+             .filter(F.col("requests") > 0)
+             .select("host", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("ended_at"),
+                     (F.col("bytes").cast("double") / F.col("requests").cast("double")).alias("mean_bytes")))
+    requests = _requests(spark, base_dir, "host", "event_time", "bytes").filter(F.col("bytes").isNotNull())
+    return (latest_earlier(requests, hours, "host", "event_time", "ended_at")
+            .select("entry_id", "host", "event_time", "bytes", "state.window_start", "state.mean_bytes")
+            .withColumn("ratio", F.col("bytes") / F.nullif("mean_bytes", F.lit(0.0))))
+
+
+def meter_level_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When the level of each meter's readings changed most clearly."""
+    return series.level_breaks(_quarterly_means(spark, base_dir))
+
+
+def quarterly_fixed_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A hundred readings of every quarter, drawn at random."""
+    readings = series.parse_readings(tables.series_lines(spark, base_dir), keep=["line_id"])
+    return sampling.fixed_sample(readings.select("line_id", "quarter", "value"), ["quarter"], PER_QUARTER, ["line_id"], SEED)
+
+
+def frequent_word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word pairs that make up at least a ten-thousandth of all pairs, with their counts."""
+    return frequent.frequent_pairs(co.to_word_sequences(tables.prose_lines(spark, base_dir).select("line")))
+
+
+def frequent_item_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of items that at least 3% of all records, and 20, go through in the same order."""
+    return frequent.frequent_sequences(co.to_sequences(tables.item_lines(spark, base_dir).select("line")))
