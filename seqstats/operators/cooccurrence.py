@@ -14,6 +14,9 @@ totals are the summed lengths of the items' windows, which need no pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,32 +94,45 @@ class _Coded:
         return df.join(text, col).select(*cols)
 
 
-def _checked_vocabulary(texts: DataFrame) -> DataFrame:
-    """Each distinct text of the one-column frame ``texts`` with its 64-bit hash,
-    written once to the checkpoint folder. Fails when two distinct texts share a hash."""
-    vocabulary = materialize(
-        texts.toDF("text").distinct().select(F.xxhash64("text").alias("code"), "text"),
-        new_work_dir(texts.sparkSession, "vocabulary"))
-    collisions = vocabulary.groupBy("code").count().filter(F.col("count") > 1)
-    if not collisions.isEmpty():
-        raise ValueError("two items share a 64-bit code; count them as text with encode=False")
-    return vocabulary
+def _hash(*columns: Column | str) -> Column:
+    return F.xxhash64(*columns)
+
+
+def _code(text: Column, shared: list[str], seed: int) -> Column:
+    return F.when(text.isin(shared), _hash(F.lit(seed), text)).otherwise(_hash(text)) if shared else _hash(text)
+
+
+def _item_codes(texts: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """The vocabulary (``code, text``) of the one-column frame ``texts``, written once to the
+    checkpoint folder, and the function that gives a text's code.
+
+    A code is the text's 64-bit hash. Texts that share a hash are hashed again with another seed
+    until every code is unique. Among a hundred billion texts some 500 are expected to share one;
+    only these are collected.
+    """
+    shared: list[str] = []
+    for seed in count():
+        vocabulary = materialize(
+            texts.toDF("text").distinct().select(_code(F.col("text"), shared, seed).alias("code"), "text"),
+            new_work_dir(texts.sparkSession, "vocabulary"))
+        twice = vocabulary.groupBy("code").count().filter(F.col("count") > 1)
+        found = [text for text, in vocabulary.join(twice, "code", "left_semi").select("text").collect()]
+        if not found:
+            return vocabulary, lambda text: _code(text, shared, seed)
+        shared = sorted({*shared, *found})
+        texts = vocabulary.select("text")
 
 
 def _coded_counts(df: DataFrame, items: str, keys: list[str], encode: bool) -> _Coded:
-    """Count pairs on 64-bit hashes of the items, or on their text without ``encode``.
+    """Count pairs on 64-bit codes of the items, or on their text without ``encode``.
 
     Fixed-width keys make the partial aggregate, the shuffle and later sorts much
-    cheaper than string keys. The vocabulary (each distinct item with its hash) is
-    written once to the session's checkpoint folder and checked: if two distinct items
-    share a hash, which a vocabulary of a hundred million items does in one of 3,700
-    cases, the job fails and has to be run with ``encode=False``.
+    cheaper than string keys.
     """
-    vocabulary = (_checked_vocabulary(df.select(F.explode(F.col(items))))
-                  if encode else None)
-    if vocabulary is None:
+    if not encode:
         return _Coded(_count_pairs(df, items, keys), None, df)
-    coded = df.withColumn(items, F.transform(F.col(items), lambda x: F.xxhash64(x)))
+    vocabulary, code = _item_codes(df.select(F.explode(F.col(items))))
+    coded = df.withColumn(items, F.transform(F.col(items), code))
     return _Coded(_count_pairs(coded, items, keys), vocabulary, coded)
 
 
@@ -164,15 +180,17 @@ def pair_frequencies_from_events(events: DataFrame, record_keys: list[str],
     """Relative frequencies for sequences stored as one row per element; totals are
     computed on item codes before the text is joined back."""
     coded = _coded_event_counts(events, record_keys, order_cols, slot, item, encode)
-    freqs = pair_frequencies_from_counts(coded.counts)
+    counts = materialize(coded.counts, new_work_dir(events.sparkSession, "pair_counts"))
+    freqs = pair_frequencies_from_counts(counts)
     return coded.decode(coded.decode(freqs, "item"), "neighbor")
 
 
 def _coded_event_counts(events: DataFrame, record_keys: list[str], order_cols: list[str],
                         slot: Column, item: str, encode: bool) -> _Coded:
-    vocabulary = _checked_vocabulary(events.select(item)) if encode else None
-    if vocabulary is not None:
-        events = events.withColumn(item, F.xxhash64(F.col(item)))
+    vocabulary = None
+    if encode:
+        vocabulary, code = _item_codes(events.select(item))
+        events = events.withColumn(item, code(F.col(item)))
     order = F.struct(*[F.col(c) for c in order_cols])
     elements = events.select(*record_keys, slot.alias("_slot"), order.alias("_o"),
                              F.col(item).alias("neighbor"))
@@ -232,16 +250,12 @@ def pair_frequencies_from_counts(counts: DataFrame,
                                  keys: list[str] | None = None) -> DataFrame:
     """Add ``total`` and ``freq = n / total`` to pair counts.
 
-    The total is a window sum over each item's counted pairs: one exchange of the
-    counts by item, no second pass over the pairs. An item's window group holds one
-    row per distinct neighbor, so its size is bounded by the vocabulary rather than
-    by the number of occurrences, even for the most frequent item.
+    Totals are summed per item, with a partial step, and joined back, so no task has to hold all
+    neighbors of one item. ``counts`` is read twice; pass a stored table.
     """
     keys = keys or []
-    by_item = Window.partitionBy(*keys, "item")
-    return (counts.withColumn("total", F.sum("n").over(by_item))
-                  .select(*keys, "item", "neighbor", "n", "total",
-                          (F.col("n").cast("double") / F.col("total")).alias("freq")))
+    return counts.join(item_marginals(counts, keys), [*keys, "item"]).select(
+        *keys, "item", "neighbor", "n", "total", (F.col("n").cast("double") / F.col("total")).alias("freq"))
 
 
 def pair_frequencies(df: DataFrame, items: str = "items",

@@ -99,3 +99,10 @@ def test_coded_counting_with_keys(spark, data_dir):
     assert {(r[0], r[1]): r[2] for r in coded} == {(r[0], r[1]): r[2] for r in text}
     for _, _, stripe in coded:
         assert abs(sum(stripe.values()) - 1.0) < 1e-9
+
+
+def test_items_whose_hashes_clash_are_counted_apart(spark, monkeypatch):
+    """With hashes below 400, some of 40 items clash at first, and some of these again."""
+    monkeypatch.setattr(co, "_hash", lambda *columns: F.pmod(F.xxhash64(*columns), F.lit(400)))
+    df = spark.createDataFrame([([f"i{(k * j) % 41}" for j in range(1, 12)],) for k in range(41)], "items array<string>")
+    assert sorted(rows(co.pair_counts(df))) == sorted(rows(co.pair_counts(df, encode=False)))
