@@ -1,7 +1,7 @@
 """Toxicity scores from weak voters.
 
-Words, and beginnings of words, that occur almost only in documents marked toxic form the
-lists of many lexicon and pattern voters. They are counted over all labelled documents, so that
+Words, and beginnings of words, that occur almost only in documents marked toxic, and so often
+that chance does not explain it, form the lists of many lexicon and pattern voters. They are counted over all labelled documents, so that
 words of rare languages and topics are listed too. On a sample of these documents, a generative label model estimates how reliable the
 voters are and how far they repeat each other, and a linear classifier is trained on its
 posterior labels.
@@ -69,6 +69,23 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
+def _telling(counts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The terms in ``counts`` (kind, term, clean, toxic) that chance does not make so toxic.
+
+    Among ``n`` documents drawn at random from all ``labelled`` ones, a share of toxic documents as
+    high as the term's, or higher, has a probability of exp(-n * divergence) at most. It has to be
+    below one in the number of terms of that kind, so that chance lists one of them at most. The
+    more labels are toxic, the more documents a term needs.
+    """
+    share = F.lit(labelled.agg(F.avg(F.col("toxic").cast("int"))).head()[0] or 0.0)
+    n = F.col("toxic") + F.col("clean")
+    own = F.col("toxic") / n
+    part = lambda a, b: F.when(a > 0, a * F.ln(F.try_divide(a, b))).otherwise(F.lit(0.0))
+    divergence = part(own, share) + part(1 - own, 1 - share)
+    per_kind = counts.groupBy("kind").agg(F.count("*").alias("terms"))
+    return counts.join(F.broadcast(per_kind), "kind").where((own >= PRECISION) & (own > share) & (n * divergence > F.ln("terms")))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
@@ -102,7 +119,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     whole = lambda name: F.round(F.sum(name)).cast("bigint").alias(name)
     counts = texts.join(chosen, ["doc_id", "hash"]).select("text", "toxic", "n").mapInArrow(count, "kind int, term string, clean double, toxic double").groupBy("kind", "term").agg(whole("clean"), whole("toxic"))
-    listed = counts.where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("toxic") >= PRECISION * (F.col("toxic") + F.col("clean")))).select("kind", "term").collect()
+    listed = _telling(counts.where(F.col("toxic") >= LEAST_DOCUMENTS).checkpoint(), chosen).select("kind", "term").collect()
     lists = tuple({r.term: i * SLICES + crc32(r.term.encode()) % SLICES for r in listed if r.kind == kind} for i, kind in enumerate(KINDS))
     silent = ToxicityModel(lists, np.zeros(len(KINDS) * SLICES + 2))
     if not listed:
