@@ -11,6 +11,7 @@ result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,19 +21,35 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqstats.llm.byte_bpe import PIECES, rank_table
+from seqstats.llm.byte_bpe import PIECES, PrefixEncoder, rank_table
 
 #: Which section gets a token that lies in several: that of its first or of its last byte.
 RULES = ("first", "last")
+#: Longer white space overflows the stack of the library that encodes all other texts.
+LONG_SPACE = re.compile(r"\s{10000}")
+
+
+class TokenEnds:
+    """Finds where the tokens of a text end."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(t) for t in ranks]
+        self.library = tiktoken.Encoding("ranks", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
+        self.prefixes = PrefixEncoder(ranks)
+
+    def find(self, text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            ids = [i for piece in PIECES.findall(text) for i in self.prefixes.encode(piece.encode())]
+        else:
+            ids = self.library.encode_ordinary(text)
+        return np.cumsum(self.lengths[np.array(ids, np.int64)])
 
 
 @lru_cache(maxsize=2)
-def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoder(path: str) -> TokenEnds:
     with open(path) as lines:
-        ranks = rank_table(lines.readlines())
-    lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-    lengths[list(ranks.values())] = [len(t) for t in ranks]
-    return tiktoken.Encoding("ranks", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={}), lengths
+        return TokenEnds(rank_table(lines.readlines()))
 
 
 def sections(text: bytes) -> np.ndarray:
@@ -57,14 +74,13 @@ def section_tokens(docs: DataFrame, ranks: str, rule: str = "first", doc_id: str
         raise ValueError(f"rule must be one of {RULES}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = _encoding(ranks)
+        encoder = _encoder(ranks)
         for batch in batches:
             parts: list[tuple[np.ndarray, ...]] = []
             ids, texts = batch.column(0), batch.column(1).to_pylist()
             for body in texts:
                 ends = sections((body or "").encode())
-                tokens = np.cumsum(lengths[encoding.encode_ordinary(body)]) if body else np.zeros(0, np.int64)
-                parts.append((np.arange(len(ends)), np.concatenate([[0], ends[:-1]]), ends, allocate(tokens, ends, rule)))
+                parts.append((np.arange(len(ends)), np.concatenate([[0], ends[:-1]]), ends, allocate(encoder.find(body or ""), ends, rule)))
             if parts:
                 index = pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts]))
                 columns = [pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*parts), (np.int32, np.int64, np.int64, np.int64))]
