@@ -4,8 +4,8 @@ Every document is encoded once; documents longer than a sequence are cut into pi
 are dealt to groups and packed there by best-fit decreasing. Dual-feasible functions give a
 lower bound on the number of sequences that a group needs. A group that reaches its bound is
 certified and gives up only its emptiest sequence; the others give up all sequences with room
-left. What was given up is exchanged between fewer groups and packed again, so that few
-sequences with room remain in the end and no group ever holds more than a bounded share.
+left. What was given up is exchanged between new groups of the same size and packed again, as
+long as that saves sequences. No group ever holds more than some 20,000 pieces.
 
 Defined results: a null text counts as empty and is one end token long. Repeated rows are
 packed like different documents. An empty table gives an empty result.
@@ -33,9 +33,10 @@ from seqstats.session import checkpoint_root
 
 SEQUENCE = 4096
 END = 1
-#: Pieces in a group at most, on average; and how much fewer groups each exchange has.
+#: Pieces in a group at most, on average.
 GROUP = 20_000
-FEWER = 8
+#: Packing ends when an exchange saves less than this share of the sequences given up.
+WORTHWHILE = 0.01
 #: Room, as a share of a sequence, above which a sequence of an uncertified group is given up.
 ROOM = 0.002
 REMEMBERED = 900_000
@@ -175,14 +176,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     left = document_pieces(docs, tokenizer, doc_id, text, sequence).checkpoint()
     groups = max(1, -(-left.count() // GROUP))
     done, step = [], 0
+    before = float("inf")
     while True:
         dealt = left.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(step)), F.lit(groups)).cast("int"))
         final = groups == 1
         packed = dealt.groupBy("group").applyInPandas(
             _packer(sequence, final), f"{PIECES}, group int, bin bigint, offset bigint, open boolean").checkpoint()
         place = ((F.lit(step).cast("bigint") * (1 << 56)) + F.col("group").cast("bigint") * (1 << 24) + F.col("bin")).alias("sequence_id")
-        done.append(packed.where("not open").select("doc_id", "piece", "start", "length", "ids_crc32", place, "offset"))
-        if final:
+        # Each sequence has one piece at its start.
+        used, given_up, pieces = packed.selectExpr("count_if(offset = 0)", "count_if(offset = 0 and open)", "count_if(open)").head()
+        last = final or used > (1 - WORTHWHILE) * before
+        done.append((packed if last else packed.where("not open")).select("doc_id", "piece", "start", "length", "ids_crc32", place, "offset"))
+        if last or not given_up:
             return reduce(DataFrame.unionAll, done)
         left = packed.where("open").select("doc_id", "piece", "start", "length", "ids_crc32")
-        groups, step = max(1, groups // FEWER), step + 1
+        groups, step, before = -(-pieces // GROUP), step + 1, given_up
