@@ -4,8 +4,8 @@ Every document gets a few measures of its text. Quantile sketches of the measure
 language and source, give fences: a document far outside what is usual for its own group is
 rejected. Of shares where less is better only too much is judged, so that a clean document
 passes among untidy ones; words may be too short or too long. Where junk is common it widens
-the fences of its group, so these are bounded by what is usual in the whole language and the
-whole corpus. Groups of few documents use the merged sketches of their whole language. Two fixed
+the fences of its group, so these are bounded by what its lower quartile has. The fewer documents
+a group has, the more its quartiles are mixed with those of its whole language. Two fixed
 rules (too few words, too many repeated passages) apply everywhere. Everything runs in
 built-in column expressions.
 
@@ -34,17 +34,17 @@ MAX_REPEATED_PERCENT = 20
 FENCED = {"symbol_share": 0.02, "shout_share": 0.05, "dup_line_share": 0.4, "repeat_share": 0.2, "word_length": 3.0}
 #: The measure that has a lower fence as well.
 TWO_SIDED = "word_length"
-#: How far the shares of a document may lie above the lower quartile of its language and of the
-#: corpus, whatever its group's fences. That quartile is clean until three quarters are junk.
-#: Steady tables and lists stay below these distances.
+#: How far the shares of a document may lie above the lower quartile of its group, whatever the
+#: group's fences. That quartile is clean until three quarters are junk, and a source of tables or
+#: code has one of its own.
 FARTHEST = {"symbol_share": 0.15, "shout_share": 0.1, "dup_line_share": 0.7, "repeat_share": 0.2}
 #: By what factor word lengths may differ from the median of their language, if that is known.
 #: Languages without spaces have very long words, so the corpus gives no bound.
 LENGTH_FACTOR = 3.0
 #: Interquartile ranges that a document may lie outside the quartiles.
 REACH = 4.0
-#: Groups of fewer documents take the fences of their language.
-MIN_GROUP = 50
+#: From so many documents on, a group's quartiles are all its own; below, in proportion.
+OWN_FROM = 50
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -111,20 +111,18 @@ def fences(measures: DataFrame) -> DataFrame:
     of_group = measures.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(share).alias(name) for name, share in _shares().items()])
     of_lang = of_group.groupBy(F.col("lang").alias("_lang")).agg(*[F.kll_merge_agg_double(name).alias(f"_{name}") for name in FENCED])
-    of_all = of_group.agg(*[F.kll_merge_agg_double(name).alias(f"_all_{name}") for name in FARTHEST])
-    both = of_group.join(of_lang, F.col("lang").eqNullSafe(F.col("_lang"))).crossJoin(of_all)
+    both = of_group.join(of_lang, F.col("lang").eqNullSafe(F.col("_lang")))
+    own = F.least(F.lit(1.0), F.col("n") / OWN_FROM)
     quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
     limits = []
     for name, least in FENCED.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"_{name}"))
-        low, high = (quantile(sketch, q) for q in (0.25, 0.75))
+        low, high = (own * quantile(F.col(name), q) + (1 - own) * quantile(F.col(f"_{name}"), q) for q in (0.25, 0.75))
         reach = F.greatest(F.lit(least), REACH * (high - low))
         if name == TWO_SIDED:
             usual = F.when(F.col("lang").isNotNull(), quantile(F.col(f"_{name}"), 0.5))
             limits += [F.greatest(low - reach, usual / LENGTH_FACTOR).alias(f"{name}_low"), F.least(high + reach, usual * LENGTH_FACTOR).alias(f"{name}_high")]
         else:
-            usual = F.least(quantile(F.col(f"_{name}"), 0.25), quantile(F.col(f"_all_{name}"), 0.25))
-            limits.append(F.least(high + reach, usual + FARTHEST[name]).alias(f"{name}_high"))
+            limits.append(F.least(high + reach, low + FARTHEST[name]).alias(f"{name}_high"))
     return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)
 
 
