@@ -95,9 +95,12 @@ def _numbered(text: str) -> Iterator[tuple[int, int, str, Votes]]:
     """Candidates of the kinds that have digits in any case."""
     before = lambda m: text[max(0, m.start() - CONTEXT) : m.start()]
     for m in IBAN.finditer(text):
-        code = m[0].replace(" ", "")
+        # What follows the account may look like more of it; its country tells where it ends.
+        places = [i for i, c in enumerate(m[0], m.start()) if c != " "][: IBAN_LENGTH.get(m[0][:2])]
+        end = places[-1] + 1
+        code = text[m.start() : end].replace(" ", "")
         valid = int((code[4:] + code[:4]).translate(VALID)) % 97 == 1
-        yield m.start(), m.end(), "iban", (1 if valid else -1, 1 if IBAN_LENGTH.get(code[:2]) == len(code) else 0, int(bool(ACCOUNT.search(before(m)))), 0 if valid else -1)
+        yield m.start(), end, "iban", (1 if valid else -1, 1 if IBAN_LENGTH.get(code[:2]) == len(code) else 0, int(bool(ACCOUNT.search(before(m)))), 0 if valid else -1)
     for m in PHONE.finditer(text):
         if 7 <= sum(c.isdigit() for c in m[0]) <= 13:
             called = bool(CALL.search(before(m)))
