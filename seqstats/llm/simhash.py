@@ -59,13 +59,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` for every row of ``docs``."""
+    """``(doc_id, row_hash, fp)`` for every row of ``docs``; ``row_hash`` is a hash of the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = [fingerprint(x, shingle) for x in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.int64())], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(marks, pa.int64())], ["doc_id", "row_hash", "fp"])
 
-    return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id bigint, fp bigint")
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("row_hash"))
+    return rows.mapInArrow(run, "doc_id bigint, row_hash bigint, fp bigint")
 
 
 def near_pairs(marks: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -88,10 +89,10 @@ def near_pairs(marks: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def simhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(doc_id, fp, component_id)``: the smallest id that each document reaches by links
+    """``(doc_id, row_hash, fp, component_id)``: the smallest id that each document reaches by links
     between fingerprints that differ in at most ``max_bits`` bits.
 
-    Fingerprints, 16 bytes a document, are written to the checkpoint folder, as three steps
+    Fingerprints, 24 bytes a document, are written to the checkpoint folder, as three steps
     read them. Links are sought between distinct fingerprints, so a text copied a million times
     takes part once.
     """
@@ -100,14 +101,15 @@ def simhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     distinct = marks.groupBy("fp").agg(F.min("doc_id").alias("id"))
     found = connected_components(near_pairs(distinct, max_bits))
     roots = distinct.join(found, F.col("id") == F.col("node"), "left").select(F.col("fp").alias("_fp"), F.coalesce("component", "id").alias("component_id"))
-    return marks.join(roots, F.col("fp") == F.col("_fp")).select("doc_id", "fp", "component_id")
+    return marks.join(roots, F.col("fp") == F.col("_fp")).select("doc_id", "row_hash", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of their component.
 
-    Rows that repeat such an id all stay; rows without an id stay as well, since nothing
-    tells them from the one to keep.
+    Rows that repeat such an id and its text all stay; rows without an id stay as well, since
+    nothing tells them from the one to keep. Different texts that share an id are judged each by
+    its own component.
     """
-    other = simhash_components(docs, shingle=shingle, max_bits=max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(other, docs["doc_id"] == other["_id"], "left_anti")
+    other = simhash_components(docs, shingle=shingle, max_bits=max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash")).distinct()
+    return docs.join(other, (docs["doc_id"] == other["_id"]) & (F.xxhash64(docs["text"]) == other["_hash"]), "left_anti")

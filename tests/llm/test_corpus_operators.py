@@ -4,6 +4,7 @@ include nulls, empty and long texts, copies and ties."""
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,29 @@ def test_packing_holds_every_token_once(docs, rows):
     assert len(lengths) <= packing.least_sequences(np.array([r.length for r in pieces]), 512) + 1
 
 
+def test_packing_keeps_groups_that_exchanges_do_not_improve(spark, monkeypatch):
+    """Only two pieces of 1,400 to 2,000 tokens fit in a sequence, and no bound certifies that."""
+    monkeypatch.setattr(packing, "GROUP", 40)
+    rng = random.Random(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    word = next(w for w in ("the", "and", "of") if len(Tokenizer.from_file(path).encode(w, add_special_tokens=False).ids) == 1)
+    docs = spark.createDataFrame([(i, " ".join([word] * rng.randint(1400, 1990))) for i in range(400)], "doc_id bigint, text string")
+    pieces = packing.pack_documents(docs, path).collect()
+    per_sequence = Counter(r.sequence_id for r in pieces)
+    assert len(pieces) == 400 and set(per_sequence.values()) <= {1, 2} and len(per_sequence) <= 210
+    assert len({r.sequence_id >> 24 for r in pieces}) > 5
+
+
+def test_packed_pieces_hold_the_ids_that_they_name(docs, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, expected = Tokenizer.from_file(path), []
+    for r in rows:
+        ids = np.array([*library.encode(r[1] or "", add_special_tokens=False).ids, 1], "<u4")
+        expected += [(r[0], k, start, len(part), zlib.crc32(part.tobytes())) for k, start in enumerate(range(0, len(ids), 512)) for part in [ids[start : start + 512]]]
+    found = packing.document_pieces(docs, path, sequence=512).select("doc_id", "piece", "start", "length", "ids_crc32")
+    same_rows(found.collect(), expected)
+
+
 def test_simhash_matches_the_definition(docs, rows):
     def plain(text):
         words = [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
@@ -117,6 +141,12 @@ def test_simhash_matches_the_definition(docs, rows):
     same_rows([(r.doc_id, r.fp % (1 << 64), r.component_id) for r in simhash.simhash_components(docs).collect()], [(d, m, root[m]) for d, m in marks])
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    texts = [(1, "a b c d e"), (2, "a b c d e"), (2, "quite another text of its own"), (None, "a b c d e"), (3, None), (4, "")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    same_rows(kept, [texts[i] for i in (0, 2, 3, 4)])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
@@ -163,6 +193,13 @@ def test_names_addresses_accounts_and_short_passwords_are_masked(spark):
     assert set(masked[1:]) == {plain}
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # All accounts are made up for the test.
+    text = "IBAN BE68 5390 0754 7034 BIC KREDBEBB, IBAN ES91 2100 0418 4502 0005 1332 BIC CAIXESBB."
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert [r.text for r in personal_data.redact_personal_data(docs).collect()] == ["IBAN <IBAN> BIC KREDBEBB, IBAN <IBAN> BIC CAIXESBB."]
+
+
 def test_quality_measures_match_the_definition(docs, rows):
     expected = []
     for doc, text, *_ in rows:
@@ -200,6 +237,11 @@ def test_junk_goes_where_it_is_common(spark):
     assert kept_by_kind(spark, groups) == {"junk": 0, "prose": 1, "table": 1, "news": 1}
 
 
+@pytest.mark.parametrize("count", [49, 100])
+def test_a_source_of_code_is_judged_by_its_own_measures(spark, count):
+    assert kept_by_kind(spark, [("code", "code", count, " {$x | y}"), ("news", "news", 300, "")]) == {"code": 1, "news": 1}
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(2)
     sounds = {"xx": ["ka", "to", "mi", "ra"], "yy": ["sch", "ung", "pf", "eit"]}
@@ -231,6 +273,34 @@ def test_rare_toxic_words_count_beyond_the_sample(spark):
     assert model.score("the raremean") >= 0.7 > 0.5 > model.score("copied three times")
 
 
+@pytest.mark.parametrize("toxic", [0.1, 0.5])
+def test_rare_clean_words_are_not_toxic(spark, toxic):
+    """Every document has rare words of its own and of a few others. Chance alone makes many of them
+    look toxic where half the labels are."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(1500):
+        rare = ["".join(rng.choices("abcdefghij", k=1)) + f"{WORDS[rng.randrange(64)]}{WORDS[rng.randrange(64)]}" for _ in range(60)]
+        bad = rng.random() < toxic
+        rows.append((i, " ".join(rng.choices(WORDS, k=30) + rare + ["vilekami", "zixo"] * bad), int(bad)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.where("doc_id % 3 > 0").select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs.where("doc_id % 3 = 0"), model).collect()}
+    assert all(scores[i] >= 0.7 for i, _, bad in rows if bad and i in scores)
+    assert sum(scores[i] >= 0.7 for i, _, bad in rows if not bad and i in scores) <= 2
+
+
+def test_long_white_space_has_the_same_tokens(spark):
+    with open(byte_bpe.rank_file()) as lines:
+        encoder = token_counts.TokenEnds(byte_bpe.rank_table(lines.readlines()))
+    for text in ("a" + " " * 20_000 + "b c", "\n" * 15_001, "x" + " \n\t" * 5_000 + "y's"):
+        ids = encoder.library.encode_ordinary(text)
+        assert token_counts.LONG_SPACE.search(text) and encoder.find(text).tolist() == np.cumsum(encoder.lengths[ids]).tolist()
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b"), (2, "\n" * 2_000_000)], "doc_id bigint, text string")
+    found = token_counts.section_tokens(docs, byte_bpe.rank_file()).groupBy("doc_id").agg(F.count("*"), F.max("end"), F.sum("n_tokens") > 1).collect()
+    same_rows(found, [(1, 1, 2_000_002, True), (2, 2_000_000, 2_000_000, True)])
+
+
 def test_line_tokens_add_up(docs, rows):
     path = byte_bpe.rank_file()
     totals = lambda rule: Counter({r.doc_id: r.n for r in token_counts.section_tokens(docs, path, rule).groupBy("doc_id").agg(F.sum("n_tokens").alias("n")).collect()})
