@@ -102,7 +102,7 @@ def _code(text: Column, shared: list[str], seed: int) -> Column:
     return F.when(text.isin(shared), _hash(F.lit(seed), text)).otherwise(_hash(text)) if shared else _hash(text)
 
 
-def _item_codes(texts: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
+def item_codes(texts: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
     """The vocabulary (``code, text``) of the one-column frame ``texts``, written once to the
     checkpoint folder, and the function that gives a text's code.
 
@@ -131,7 +131,7 @@ def _coded_counts(df: DataFrame, items: str, keys: list[str], encode: bool) -> _
     """
     if not encode:
         return _Coded(_count_pairs(df, items, keys), None, df)
-    vocabulary, code = _item_codes(df.select(F.explode(F.col(items))))
+    vocabulary, code = item_codes(df.select(F.explode(F.col(items))))
     coded = df.withColumn(items, F.transform(F.col(items), code))
     return _Coded(_count_pairs(coded, items, keys), vocabulary, coded)
 
@@ -189,7 +189,7 @@ def _coded_event_counts(events: DataFrame, record_keys: list[str], order_cols: l
                         slot: Column, item: str, encode: bool) -> _Coded:
     vocabulary = None
     if encode:
-        vocabulary, code = _item_codes(events.select(item))
+        vocabulary, code = item_codes(events.select(item))
         events = events.withColumn(item, code(F.col(item)))
     order = F.struct(*[F.col(c) for c in order_cols])
     elements = events.select(*record_keys, slot.alias("_slot"), order.alias("_o"),

@@ -78,6 +78,35 @@ def quarterly_means(readings: DataFrame) -> DataFrame:
                     .agg(F.avg("value").alias("mean")))
 
 
+def forecast(means: DataFrame, decay: float = 0.7) -> DataFrame:
+    """The last four quarters of each file and the four after them, forecast from quarterly
+    ``means``: ``file_name, year, quarter, forecast, actual``.
+
+    A forecast is the mean of the earlier readings of the same quarter of the year, each weighing
+    ``decay`` times as much as one a year younger; where there are none, of all earlier readings.
+    It averages out chance, but follows a steady trend only with a delay of some years.
+    The last four quarters are forecast from what came before all of them, so that they test the
+    method; a file without anything earlier has no rows for them. Infinite readings and NaN are not
+    learned from.
+    """
+    quarters = means.select("file_name", (F.col("year").cast("bigint") * 4 + F.substring("quarter", 2, 1).cast("int") - 1).alias("at"), "mean")
+    last = F.max("at").over(Window.partitionBy("file_name"))
+    each = (quarters.withColumn("last", last)
+                    .select("*", F.explode(F.sequence(F.col("last") - 3, F.col("last") + 4)).alias("target")))
+    known = F.col("at") <= F.when(F.col("target") > F.col("last"), F.col("last")).otherwise(F.col("last") - 4)
+    usable = known & (F.abs("mean") < float("inf"))
+    same = usable & (F.pmod(F.col("target") - F.col("at"), F.lit(4)) == 0)
+    # Bounded, so that no weight becomes zero.
+    weight = F.pow(F.lit(decay), F.least((F.col("target") - F.col("at")) / 4, F.lit(1000.0)))
+    mean_of = lambda rows: F.sum(F.when(rows, weight * F.col("mean"))) / F.sum(F.when(rows, weight))
+    return (each.groupBy("file_name", "target")
+                .agg(F.coalesce(mean_of(same), mean_of(usable)).alias("forecast"),
+                     F.max(F.when(F.col("at") == F.col("target"), F.col("mean"))).alias("actual"))
+                .filter(F.col("forecast").isNotNull())
+                .select("file_name", F.floor(F.col("target") / 4).cast("int").alias("year"),
+                        F.concat(F.lit("Q"), F.pmod("target", F.lit(4)) + 1).alias("quarter"), "forecast", "actual"))
+
+
 def level_breaks(means: DataFrame) -> DataFrame:
     """The clearest change of level in each file's quarterly ``means``.
 

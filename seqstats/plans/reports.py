@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seqstats.operators import cooccurrence as co
 from seqstats.operators import frequent, sampling, series, summaries, visits, weblog, words
 from seqstats.operators.asof import latest_earlier
+from seqstats.operators.suggestions import next_items
 from seqstats.plans.queries import FRACTION, REPLICATES, SEED, page_visits
 from seqstats.plans.store import materialize
 from seqstats.session import new_work_dir
@@ -146,6 +147,11 @@ def meter_level_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.level_breaks(_quarterly_means(spark, base_dir))
 
 
+def meter_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each meter's next four quarters, and its last four as a test of the method."""
+    return series.forecast(_quarterly_means(spark, base_dir))
+
+
 def quarterly_fixed_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     """A hundred readings of every quarter, drawn at random."""
     readings = series.parse_readings(tables.series_lines(spark, base_dir), keep=["line_id"])
@@ -160,3 +166,8 @@ def frequent_word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def frequent_item_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sequences of items that at least 3% of all records, and 20, go through in the same order."""
     return frequent.frequent_sequences(co.to_sequences(tables.item_lines(spark, base_dir).select("line")))
+
+
+def next_item_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five items most likely to come next in every record."""
+    return next_items(co.to_sequences(tables.item_lines(spark, base_dir)).select("record_id", "items"), "record_id")

@@ -2,12 +2,15 @@
 requests and sequences made up for the tests."""
 
 import datetime as dt
+import math
 import random
+import statistics
 from collections import Counter
 from itertools import combinations
 
+import brute
 from conftest import rows
-from seqstats.operators import asof, cooccurrence, frequent, sampling, summaries
+from seqstats.operators import asof, cooccurrence, frequent, sampling, series, suggestions, summaries
 
 START = dt.datetime(2026, 1, 1)
 
@@ -88,3 +91,44 @@ def test_latest_earlier_state(spark):
                                 spark.createDataFrame(known, "host string, since timestamp_ntz, value long"), "host", "time", "since")
     expected = {(i, max((m for k, s, m in known if k == host and s <= time), default=None)) for i, host, time in asked}
     assert set(rows(found.select("id", "state.value"))) == expected and found.count() == len(asked)
+
+
+def test_next_items_are_those_with_the_highest_mean_frequency(spark):
+    """Most records are settled by an early pass; rare items, ties and items without followers are not."""
+    rng = random.Random(8)
+    lines = [[f"i{int(rng.expovariate(0.15))}" for _ in range(rng.randrange(12))] for _ in range(300)]
+    lines += [["x"], ["x", "y"], ["z", "u", "v", "w", "t", "s", "r"], ["alone"], []]
+    df = spark.createDataFrame(list(enumerate(lines)), "record_id long, items array<string>")
+    freqs = {}
+    for (a, b), (_, _, freq) in brute.frequencies(lines).items():
+        freqs.setdefault(a, {})[b] = freq
+    expected = []
+    for i, line in enumerate(lines):
+        sums = Counter()
+        for a in sorted(set(line)):
+            sums.update(freqs.get(a, {}))
+        scores = {b: s / len(set(line)) for b, s in sums.items() if b not in line}
+        best = sorted(scores, key=lambda b: (-round(scores[b], 12), b))[:5]
+        expected += [(i, n, b, round(scores[b], 9)) for n, b in enumerate(best, 1)]
+    for passes in [(0.2, 0.05, 0.0), (0.0,)]:
+        found = rows(suggestions.next_items(df, "record_id", passes=passes))
+        assert sorted((*r[:3], round(r[3], 9)) for r in found) == expected
+    assert rows(suggestions.next_items(df.limit(0), "record_id")) == []
+
+
+def test_forecasts_beat_last_year_and_ignore_held_out_readings(spark):
+    rng = random.Random(9)
+    season = [10, 6, 3, 8]
+    readings = {(f"m{f}", 2000 + t // 4, f"Q{t % 4 + 1}"): season[t % 4] * rng.gauss(1, 0.1)
+                for f in range(200) for t in range(40) if t % 11}
+    readings |= {("new", 2009, "Q4"): 5.0, ("odd", 1, "Q1"): 4.0, ("odd", 9999, "Q2"): float("nan")}
+    table = lambda r: spark.createDataFrame([(*k, v) for k, v in r.items()], "file_name string, year int, quarter string, mean double")
+    found = {tuple(r[:3]): r[3:] for r in rows(series.forecast(table(readings)))}
+    assert len(found) == 200 * 8 + 4 + 8 and all(math.isfinite(f) for f, _ in found.values())
+    assert {k[1:] for k in found if k[0] == "new"} == {(2010, f"Q{q}") for q in range(1, 5)}
+    errors = [(abs(f - a) / a, abs(readings[k[0], k[1] - 1, k[2]] - a) / a) for k, (f, a) in found.items()
+              if a and a > 0 and (k[0], k[1] - 1, k[2]) in readings]
+    assert len(errors) > 500 and statistics.median(e for e, _ in errors) < statistics.median(e for _, e in errors)
+    changed = {k: v * 3 if k[1] == 2009 else v for k, v in readings.items()}
+    again = {tuple(r[:3]): r[3] for r in rows(series.forecast(table(changed)))}
+    assert all(again[k] == f for k, (f, _) in found.items() if k[1] == 2009)
