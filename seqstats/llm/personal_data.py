@@ -6,7 +6,8 @@ long token is a candidate on which several weak labelers vote: by its shape, by
 known key prefixes, by a list of telling words before it, and by the punctuation around it.
 Expectation-maximisation over the whole corpus estimates how reliable the labelers are, and a
 linear span classifier is trained on the result. Names, addresses, bank accounts, phone numbers
-without a country code and short passwords are judged in the same way, by labelers of their own.
+without a country code and short passwords are judged in the same way, by labelers of their own
+and each kind by a model of its own, as a sign may be reliable for one and not for another.
 Spans are in code points, end exclusive.
 
 Defined results: a null text counts as empty and has no spans. Repeated rows get the same
@@ -123,45 +124,47 @@ def contacts(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[int
             yield found
 
 
-def learn_credentials(docs: DataFrame, text: str = "text") -> frozenset[tuple[int, ...]]:
-    """The vote patterns that the trained span classifier takes for credentials.
+def learn_patterns(docs: DataFrame, text: str = "text") -> frozenset[tuple[str, tuple[int, ...]]]:
+    """The kinds and vote patterns that the trained span classifiers take for personal data.
 
-    Counts every candidate of the corpus by its vote pattern. There are at most 3^6 patterns of
-    long tokens and 3^4 of other candidates, whatever the size of the corpus, so the models of
-    both are fitted on them in the driver.
+    Counts every candidate of the corpus by kind and vote pattern. There are at most 3^6 patterns
+    of long tokens and 3^4 of each other kind, whatever the size of the corpus, so the models are
+    fitted on them in the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[tuple[int, ...]] = Counter()
+        seen: Counter[tuple[str, tuple[int, ...]]] = Counter()
         for batch in batches:
             for body in batch.column(0).to_pylist():
                 if body:
                     fixed = fixed_spans(body)
-                    seen.update(votes for _, _, votes in candidates(body, fixed))
-                    seen.update(votes for *_, votes in contacts(body, fixed))
-        yield pa.RecordBatch.from_arrays([pa.array(list(map(list, seen)), pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())], ["votes", "n"])
+                    seen.update((SECRET, votes) for _, _, votes in candidates(body, fixed))
+                    seen.update((kind, votes) for _, _, kind, votes in contacts(body, fixed))
+        columns = [pa.array([kind for kind, _ in seen], pa.string()), pa.array([list(votes) for _, votes in seen], pa.list_(pa.int32())), pa.array(list(seen.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["kind", "votes", "n"])
 
-    rows = docs.select(text).mapInArrow(count, "votes array<int>, n bigint").groupBy("votes").agg(F.sum("n").alias("n")).orderBy("votes").collect()
-    tokens, others = ([r for r in rows if (len(r.votes) == 6) == long] for long in (True, False))
-    return _accepted(tokens) | _accepted([*others, *ANCHORS], ridge=0.01)
+    counts = docs.select(text).mapInArrow(count, "kind string, votes array<int>, n bigint").groupBy("kind", "votes").agg(F.sum("n").alias("n"))
+    found: dict[tuple[str, bool], list] = {}
+    for kind, votes, n in counts.orderBy("kind", "votes").collect():
+        found.setdefault((kind, len(votes) == 6), []).append((votes, n))
+    return frozenset((kind, votes) for (kind, token), rows in found.items()
+                     for votes in (_accepted(rows) if token else _accepted([*rows, *ANCHORS], ridge=0.01)))
 
 
 def _accepted(rows: list, ridge: float = 1.0) -> frozenset[tuple[int, ...]]:
-    if not rows:
-        return frozenset()
     votes, n = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], float)
     features = np.hstack([votes == 1, votes == -1])
     beta = linear_classifier(features, label_model(votes, n), n, ridge)
     return frozenset(tuple(r[0]) for r, z in zip(rows, features @ beta[:-1] + beta[-1]) if z > 0 and sum(r[0]) > 0)
 
 
-def all_spans(text: str, accepted: frozenset[tuple[int, ...]]) -> list[tuple[int, int, str]]:
+def all_spans(text: str, accepted: frozenset[tuple[str, tuple[int, ...]]]) -> list[tuple[int, int, str]]:
     """Patterned spans and accepted candidates of a text, by start.
 
     National phone numbers are of kind ``tel``, as ``phone`` has a fixed pattern.
     """
     fixed = fixed_spans(text)
-    found = fixed + [(a, b, SECRET) for a, b, votes in candidates(text, fixed) if votes in accepted]
-    found += [(a, b, kind) for a, b, kind, votes in contacts(text, fixed) if votes in accepted]
+    found = fixed + [(a, b, SECRET) for a, b, votes in candidates(text, fixed) if (SECRET, votes) in accepted]
+    found += [(a, b, kind) for a, b, kind, votes in contacts(text, fixed) if (kind, votes) in accepted]
     return sorted(found, key=lambda s: (s[0], ORDER.index(s[2])))
 
 
@@ -181,7 +184,7 @@ def _by_text(docs: DataFrame, text: str, kind: str, value: Callable[[str], objec
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, spans)``: the spans of each whole text as an array of (start, end, kind)."""
-    accepted = learn_credentials(docs, text)
+    accepted = learn_patterns(docs, text)
     typ = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
     spans = lambda body: [{"start": a, "end": b, "kind": k} for a, b, k in all_spans(body or "", accepted)]
     return _by_text(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("spans")), "spans", "array<struct<start: bigint, end: bigint, kind: string>>", spans, typ)
@@ -192,7 +195,7 @@ def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Overlapping spans are replaced as one, named for the first.
     """
-    accepted = learn_credentials(docs, text)
+    accepted = learn_patterns(docs, text)
 
     def redact(body: str | None) -> str | None:
         if not body or not (spans := all_spans(body, accepted)):

@@ -200,6 +200,15 @@ def test_accounts_end_where_their_country_says(spark):
     assert [r.text for r in personal_data.redact_personal_data(docs).collect()] == ["IBAN <IBAN> BIC KREDBEBB, IBAN <IBAN> BIC CAIXESBB."]
 
 
+def test_unreliable_signs_of_one_kind_do_not_touch_another(spark):
+    # All names are made up for the test. Most numbers after "call" are dates here, which says
+    # nothing about the names after a title.
+    wrong = "Call 2024-01-09 or text 2023-05-06 to join."
+    docs = spark.createDataFrame([(1, "Ask Dr. Orlo Venn or Dr. Orlo.")] + [(2, wrong)] * 3000, "doc_id bigint, text string")
+    masked = [r.text for r in personal_data.redact_personal_data(docs).collect()]
+    assert masked[0] == "Ask Dr. <NAME> or Dr. <NAME>." and set(masked[1:]) == {wrong}
+
+
 def test_quality_measures_match_the_definition(docs, rows):
     expected = []
     for doc, text, *_ in rows:
