@@ -6,21 +6,23 @@ next item equal to it, or to the end of the sequence. ``N(a, b)`` counts how oft
 ``b`` falls in a window of ``a`` over all sequences, and the relative frequency is
 ``N(a, b) / sum_x N(a, x)``.
 
-Plan shape: windows are computed inside each row with array expressions (no shuffle,
-O(n log n) per sequence), pairs are generated and counted with a partial aggregate in
-the same task, and one exchange on ``(item, neighbor)`` finishes the counts. Per-item
-totals are the summed lengths of the items' windows, which need no pairs.
+Plan shape: pairs are never shuffled. Items fall into classes by their code, and every pair of
+classes is a cell. A sequence sends each cell only its items of these two classes; all pairs of
+a cell are generated and counted in the task that receives them. Per-item totals are the summed
+lengths of the items' windows, which need no pairs. Vocabulary and totals are written tables of
+known size, so joining them to the counts moves the counts only when these tables are large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import count
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqstats.functions.arrays import count_map, forward_windows, let, window_bounds
+from seqstats.functions.arrays import class_places, count_map, forward_windows, let, window_bounds
 from seqstats.functions.text import split_items, words
 from seqstats.plans.store import materialize
 from seqstats.session import new_work_dir
@@ -126,14 +128,36 @@ def item_codes(texts: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]
 def _coded_counts(df: DataFrame, items: str, keys: list[str], encode: bool) -> _Coded:
     """Count pairs on 64-bit codes of the items, or on their text without ``encode``.
 
-    Fixed-width keys make the partial aggregate, the shuffle and later sorts much
-    cheaper than string keys.
+    Fixed-width keys make the aggregate, the shuffle and later sorts much cheaper than string keys.
     """
     if not encode:
         return _Coded(_count_pairs(df, items, keys), None, df)
     vocabulary, code = item_codes(df.select(F.explode(F.col(items))))
     coded = df.withColumn(items, F.transform(F.col(items), code))
-    return _Coded(_count_pairs(coded, items, keys), vocabulary, coded)
+    return _Coded(count_coded_pairs(coded, items, keys), vocabulary, coded)
+
+
+def count_coded_pairs(df: DataFrame, items: str, keys: list[str] | None = None) -> DataFrame:
+    """``keys, item, neighbor, n`` for sequences of 64-bit codes, counted cell by cell.
+
+    ``N(a, b)`` is the number of ``b`` after the first ``a`` of a sequence. A cell therefore gets
+    the first places of one class of items and all places of another. With ``c`` classes a
+    sequence of ``n`` items sends at most ``2 * c * n`` places instead of some ``n * n / 2`` pairs.
+    """
+    keys = keys or []
+    classes = max(1, isqrt(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    parts = spread(df).select(*keys, class_places(F.col(items), classes).alias("parts"))
+    cells = (parts.select(*keys, "parts", F.explode("parts").alias("a")).select(*keys, "a", F.explode("parts").alias("b"))
+                  .filter(F.col("a.start") < F.col("b.end"))
+                  .select(*keys, (F.col("a.class") * classes + F.col("b.class")).alias("cell"),
+                          F.col("a.first_items").alias("items"), F.col("a.first_places").alias("places"),
+                          F.col("b.items").alias("neighbors"), F.col("b.places").alias("later")))
+    heads = cells.repartitionById(classes * classes, F.col("cell")).select(
+        *keys, "cell", "places", "neighbors", "later", F.posexplode("items").alias("i", "item"))
+    pairs = heads.select(*keys, "cell", "item", F.get("places", F.col("i")).alias("place"), "later",
+                         F.posexplode("neighbors").alias("k", "neighbor"))
+    return (pairs.filter((F.get("later", F.col("k")) > F.col("place")) & (F.col("neighbor") != F.col("item")))
+                 .groupBy("cell", *keys, "item", "neighbor").agg(F.count(F.lit(1)).alias("n")).drop("cell"))
 
 
 def _count_pairs(df: DataFrame, items: str, keys: list[str]) -> DataFrame:
@@ -226,9 +250,10 @@ def window_totals(df: DataFrame, items: str = "items",
 
 
 def _coded_frequencies(coded: _Coded, items: str, keys: list[str]) -> DataFrame:
-    """Pair counts with the item's ``total`` and ``freq``, still on codes. The join by item
-    can be broadcast or split when one item has very many neighbors."""
-    totals = window_totals(coded.sequences, items, keys)
+    """Pair counts with the item's ``total`` and ``freq``, still on codes. The totals are written
+    first: by their known size they are broadcast, or else the join is split when one item has
+    very many neighbors."""
+    totals = materialize(window_totals(coded.sequences, items, keys), new_work_dir(coded.sequences.sparkSession, "window_totals"))
     return coded.counts.join(totals, [*keys, "item"]).select(
         *keys, "item", "neighbor", "n", "total",
         (F.col("n").cast("double") / F.col("total")).alias("freq"))

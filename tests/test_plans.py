@@ -41,6 +41,13 @@ def test_pairs_are_counted_on_codes(spark, data_dir):
     assert "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("name", ["pair_counts", "word_cooccurrence_frequencies"])
+def test_pairs_are_not_shuffled(spark, data_dir, name):
+    plan = _plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
+    exchanges = [line for line in plan.splitlines() if " Exchange " in line]
+    assert exchanges and not any("hashpartitioning(item" in e or "hashpartitioning(neighbor" in e for e in exchanges)
+
+
 def test_bootstrap_reads_its_input_once(spark, data_dir):
     df = queries.host_bytes_bootstrap(spark, f"{data_dir}/sf0.001")
     assert _plan(df).count("FileScan parquet") == 1
