@@ -265,8 +265,9 @@ def pair_lift(df: DataFrame, items: str = "items") -> DataFrame:
     single = (df.select(F.explode(items).alias("neighbor")).groupBy("neighbor")
                 .agg(F.count(F.lit(1)).alias("_n")))
     every = single.agg(F.sum("_n").alias("_all"))
-    share = single.crossJoin(F.broadcast(every)).select(
-        "neighbor", (F.col("_n") / F.col("_all")).alias("share"))
+    # Written first, so that its known size decides whether the pairs have to move for the join.
+    share = materialize(single.crossJoin(F.broadcast(every)).select(
+        "neighbor", (F.col("_n") / F.col("_all")).alias("share")), new_work_dir(df.sparkSession, "item_shares"))
     return pair_frequencies(df, items).join(share, "neighbor").select(
         "item", "neighbor", "n", "freq", "share", (F.col("freq") / F.col("share")).alias("lift"))
 

@@ -41,7 +41,7 @@ def test_pairs_are_counted_on_codes(spark, data_dir):
     assert "xxhash64" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["pair_counts", "word_cooccurrence_frequencies"])
+@pytest.mark.parametrize("name", ["pair_counts", "word_cooccurrence_frequencies", "item_pair_lift"])
 def test_pairs_are_not_shuffled(spark, data_dir, name):
     plan = _plan(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if " Exchange " in line]
