@@ -276,11 +276,12 @@ def pair_frequencies_from_counts(counts: DataFrame,
                                  keys: list[str] | None = None) -> DataFrame:
     """Add ``total`` and ``freq = n / total`` to pair counts.
 
-    Totals are summed per item, with a partial step, and joined back, so no task has to hold all
-    neighbors of one item. ``counts`` is read twice; pass a stored table.
+    Totals are summed per item, with a partial step, written, and joined back, so no task has to
+    hold all neighbors of one item. ``counts`` is read twice; pass a stored table.
     """
     keys = keys or []
-    return counts.join(item_marginals(counts, keys), [*keys, "item"]).select(
+    totals = materialize(item_marginals(counts, keys), new_work_dir(counts.sparkSession, "item_totals"))
+    return counts.join(totals, [*keys, "item"]).select(
         *keys, "item", "neighbor", "n", "total", (F.col("n").cast("double") / F.col("total")).alias("freq"))
 
 
@@ -296,6 +297,11 @@ def pair_frequencies(df: DataFrame, items: str = "items",
     return coded.decode(coded.decode(freqs, "item"), "neighbor")
 
 
+def coded_pair_frequencies(df: DataFrame, items: str = "items") -> DataFrame:
+    """:func:`pair_frequencies` of sequences that hold 64-bit codes already; nothing is decoded."""
+    return _coded_frequencies(_Coded(count_coded_pairs(df, items), None, df), items, [])
+
+
 def top_neighbors(freqs: DataFrame, k: int, keys: list[str] | None = None) -> DataFrame:
     """The ``k`` most frequent neighbors of each item (ties broken by neighbor text),
     with ``rank`` 1..k. Each item's ranking window holds one row per distinct

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqstats.functions.text import split_items
-from seqstats.functions.arrays import forward_windows
-from seqstats.operators import series, visits, weblog, words
+from seqstats.operators import cooccurrence, series, visits, weblog, words
 from seqstats.plans.store import materialize
 from seqstats.session import new_work_dir
 from seqstats.sources.tables import SCHEMAS
@@ -130,18 +129,29 @@ def log_parse_result(spark: SparkSession, sink_dir: str) -> tuple[DataFrame, Dat
 
 def pair_counts(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
                 max_files_per_trigger: int | None = None) -> None:
-    """Running co-occurrence counts N(item, neighbor) of streamed item lines."""
+    """Running co-occurrence counts N(item, neighbor) of streamed item lines.
+
+    Every micro-batch is counted by itself and its counts are appended to the sink, so no state
+    has to hold all pairs; :func:`pair_counts_result` adds them up.
+    """
     lines = read_stream(spark, source_dir, "item_lines", max_files_per_trigger)
-    wins = lines.select(F.explode(forward_windows(split_items(F.col("line")))).alias("w"))
-    pairs = wins.select(F.col("w.item").alias("item"),
-                        F.explode(F.col("w.neighbors")).alias("neighbor"))
-    counts = pairs.groupBy("item", "neighbor").agg(F.count(F.lit(1)).alias("n"))
-    _start(counts, checkpoint_dir, changelog_writer(sink_dir))
+    append = changelog_writer(sink_dir)
+    _start(lines.select(split_items(F.col("line")).alias("items")), checkpoint_dir,
+           lambda batch, batch_id: append(cooccurrence.pair_counts(batch), batch_id), mode="append")
+
+
+def pair_counts_result(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The counts of all micro-batches together. A replayed batch left equal copies of its rows,
+    which count once."""
+    pair = ["item", "neighbor"]
+    return (spark.read.parquet(sink_dir).repartition(*pair)
+                 .groupBy(*pair, "batch_id").agg(F.max("n").alias("n"))
+                 .groupBy(*pair).agg(F.sum("n").alias("n")))
 
 
 def pair_frequencies_result(spark: SparkSession, sink_dir: str) -> DataFrame:
-    from seqstats.operators.cooccurrence import pair_frequencies_from_counts
-    return pair_frequencies_from_counts(read_latest(spark, sink_dir, ["item", "neighbor"]))
+    counts = materialize(pair_counts_result(spark, sink_dir), new_work_dir(spark, "pair_counts"))
+    return cooccurrence.pair_frequencies_from_counts(counts)
 
 
 def quarterly_moments(spark: SparkSession, source_dir: str, checkpoint_dir: str,

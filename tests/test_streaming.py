@@ -1,10 +1,11 @@
 """A streaming job stopped and restarted from its checkpoint gives the batch result."""
 
 import datetime as dt
+import os
 import tempfile
 
 from conftest import rows
-from seqstats.operators import visits, weblog, words
+from seqstats.operators import cooccurrence, visits, weblog, words
 from seqstats.streaming import jobs as sj
 
 
@@ -66,3 +67,17 @@ def test_late_requests_lengthen_and_join_sessions(spark):
     requests = weblog.well_formed(every, "host", "event_time", "path", "bytes")
     assert sorted(found) == sorted(rows(visits.client_sessions(requests)))
     assert [(r[0], r[3]) for r in sorted(found)] == [("a", 3), ("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_pair_counts_keep_no_state_and_count_replayed_batches_once(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    lines = spark.createDataFrame([(0, "s", "a b a c"), (1, "s", "b a b"), (2, "s", "a b"), (3, "s", "a")],
+                                  "record_id long, source string, line string")
+    for k, condition in enumerate(["record_id < 2", "record_id >= 2"]):
+        lines.filter(condition).write.parquet(f"{work}/source/part={k}")
+        sj.pair_counts(spark, f"{work}/source", f"{work}/ckpt", f"{work}/sink")
+    assert not os.path.exists(f"{work}/ckpt/state")
+    copy = spark.read.parquet(f"{work}/sink/batch_id=0").collect()
+    spark.createDataFrame(copy, "item string, neighbor string, n long").write.mode("append").parquet(f"{work}/sink/batch_id=0")
+    found = rows(sj.pair_frequencies_result(spark, f"{work}/sink"))
+    assert sorted(found) == sorted(rows(cooccurrence.pair_frequencies(cooccurrence.to_sequences(lines))))
