@@ -297,11 +297,6 @@ def pair_frequencies(df: DataFrame, items: str = "items",
     return coded.decode(coded.decode(freqs, "item"), "neighbor")
 
 
-def coded_pair_frequencies(df: DataFrame, items: str = "items") -> DataFrame:
-    """:func:`pair_frequencies` of sequences that hold 64-bit codes already; nothing is decoded."""
-    return _coded_frequencies(_Coded(count_coded_pairs(df, items), None, df), items, [])
-
-
 def top_neighbors(freqs: DataFrame, k: int, keys: list[str] | None = None) -> DataFrame:
     """The ``k`` most frequent neighbors of each item (ties broken by neighbor text),
     with ``rank`` 1..k. Each item's ranking window holds one row per distinct
