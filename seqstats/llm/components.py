@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     larger neighbours, then to its smaller ones. That takes a number of rounds logarithmic in
     the number of nodes. Each round works on joins by node, which Spark can split when one
     node has very many links, and is written to the checkpoint folder. Null nodes and links
-    of a node to itself are ignored.
+    of a node to itself are ignored. Nothing is broadcast, as that would pass through the driver.
     """
     checkpoint_root(links.sparkSession)
     a, b = (F.col(c) for c in links.columns[:2])
@@ -29,8 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m"))
-        large = both.where("v > u").join(least, F.col("u") == F.col("node")).select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
+        large = both.where("v > u").join(least.hint("merge"), F.col("u") == F.col("node")).select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
         least = large.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("m"))
-        small = large.join(least, F.col("u") == F.col("node")).select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        small = large.join(least.hint("merge"), F.col("u") == F.col("node")).select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         edges = small.select("e.u", F.col("e.m").alias("v")).where("u <> v").distinct().checkpoint()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(edges.select("v", "v").distinct())

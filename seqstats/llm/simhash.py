@@ -82,7 +82,7 @@ def near_pairs(marks: DataFrame, max_bits: int = 2) -> DataFrame:
     tally = reduce(add, [(differ.bitwiseAND(F.lit(byte(k))) == 0).cast("int") for k in range(BYTES)])
     first = F.coalesce(*[F.when(differ.bitwiseAND(F.lit(mask)) == 0, F.lit(i)) for i, mask in enumerate(lists)])
     return left.join(
-        right,
+        right.hint("merge"),
         (F.col("list_a") == F.col("list_b")) & (F.col("key_a") == F.col("key_b")) & (F.col("fp_a") < F.col("fp_b"))
         & (tally >= BYTES - max_bits) & (F.bit_count(differ) <= max_bits) & (first == F.col("list_a")),
     ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
@@ -94,14 +94,14 @@ def simhash_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     Fingerprints, 24 bytes a document, are written to the checkpoint folder, as three steps
     read them. Links are sought between distinct fingerprints, so a text copied a million times
-    takes part once.
+    takes part once. Joins are by merging: broadcasts of these tables would pass through the driver.
     """
     checkpoint_root(docs.sparkSession)
     marks = with_fingerprints(docs, doc_id, text, shingle).checkpoint()
     distinct = marks.groupBy("fp").agg(F.min("doc_id").alias("id"))
     found = connected_components(near_pairs(distinct, max_bits))
-    roots = distinct.join(found, F.col("id") == F.col("node"), "left").select(F.col("fp").alias("_fp"), F.coalesce("component", "id").alias("component_id"))
-    return marks.join(roots, F.col("fp") == F.col("_fp")).select("doc_id", "row_hash", "fp", "component_id")
+    roots = distinct.join(found.hint("merge"), F.col("id") == F.col("node"), "left").select(F.col("fp").alias("_fp"), F.coalesce("component", "id").alias("component_id"))
+    return marks.join(roots.hint("merge"), F.col("fp") == F.col("_fp")).select("doc_id", "row_hash", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
