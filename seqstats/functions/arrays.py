@@ -52,31 +52,6 @@ def forward_windows(items: Column) -> Column:
                            F.slice(xs, b["pos"] + 2, b["wlen"]).alias("neighbors"))))
 
 
-def class_places(codes: Column, classes: int) -> Column:
-    """Where the codes of each class stand in a sequence; a code's class is its remainder.
-
-    One entry per class that occurs: ``class``, all its ``items`` with their ``places``, each
-    distinct item once with its first place (``first_items``, ``first_places``), and the first and
-    last place of the class (``start``, ``end``).
-    """
-
-    def part(s: Column) -> Column:
-        first = F.filter(s, lambda e, k: (k == 0) | (F.get(s, k - 1)["v"] != e["v"]))
-        places = F.transform(s, lambda e: e["i"])
-        return let(first, lambda f: let(places, lambda p: F.struct(
-            s[0]["c"].alias("class"), F.transform(s, lambda e: e["v"]).alias("items"), p.alias("places"),
-            F.transform(f, lambda e: e["v"]).alias("first_items"), F.transform(f, lambda e: e["i"]).alias("first_places"),
-            F.array_min(p).alias("start"), F.array_max(p).alias("end"))))
-
-    def parts(s: Column) -> Column:
-        starts = F.filter(F.transform(s, lambda e, k: F.when((k == 0) | (F.get(s, k - 1)["c"] != e["c"]), k)), lambda k: k.isNotNull())
-        return let(starts, lambda st: F.transform(st, lambda k, r: let(
-            F.slice(s, k + 1, F.coalesce(F.get(st, r + 1), F.size(s)) - k), part)))
-
-    return let(F.sort_array(F.transform(codes, lambda x, i: F.struct(
-        F.pmod(x, F.lit(classes)).cast("int").alias("c"), x.alias("v"), i.alias("i")))), parts)
-
-
 def count_map(values: Column) -> Column:
     """Map from each distinct element of a string array to its number of occurrences.
 
