@@ -7,7 +7,10 @@ import pytest
 from conftest import rows
 from seqstats.functions import pairs
 from seqstats.operators import cooccurrence as co
-from seqstats.plans import queries
+from seqstats.operators import frequent
+from seqstats.plans import jobs, queries
+from seqstats.plans.upsert import UpsertStore
+from seqstats.session import new_work_dir
 
 RANDOM = random.Random(3)
 SEQUENCES = [[RANDOM.choice("abcdefgAB*é") + RANDOM.choice(["", "1"]) for _ in range(RANDOM.randint(0, 40))] for _ in range(60)]
@@ -63,3 +66,11 @@ def test_top_neighbors_shuffle_only_the_best(spark):
     top = co.top_neighbors(freqs, 2)
     assert sorted(rows(top)) == [("a", 1, "b006", 6, 0.6), ("a", 2, "b013", 6, 0.6), ("c", 1, "a", 1, 1.0)]
     assert "MapInArrow best" in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_frequent_pairs_are_exact(sequences):
+    expected = brute.pair_counts(SEQUENCES)
+    total = sum(expected.values())
+    found = frequent.frequent_pairs(sequences, share=0.004)
+    assert sorted(rows(found)) == sorted((a, b, n, total) for (a, b), n in expected.items() if n >= total * 0.004)
+    assert not [e for e in _exchanges(found) if "neighbor#" in e]
