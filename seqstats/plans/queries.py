@@ -327,10 +327,9 @@ def hybrid_stripe_frequency_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def pair_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pair frequencies rendered as '(a, b)' keys and exact decimal values, in order."""
-    freqs = co.pair_frequencies(_sequences(spark, base_dir, keep=["line"]))
-    return (freqs.orderBy("item", "neighbor")
-                 .select(pair_key(F.col("item"), F.col("neighbor")).alias("key"),
-                         exact_double_text(F.col("freq")).alias("value")))
+    ordered = co.pair_frequencies(_sequences(spark, base_dir, keep=["line"]), encode=False)
+    return ordered.select(pair_key(F.col("item"), F.col("neighbor")).alias("key"),
+                          exact_double_text(F.col("freq")).alias("value"))
 
 
 def stripe_report(spark: SparkSession, base_dir: str) -> DataFrame:
