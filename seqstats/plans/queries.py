@@ -297,7 +297,7 @@ def merge_stripes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     That sum holds the item's pair counts, so these are folded and no map per position is built.
     """
-    return co.counts_to_stripes(co.pair_counts(_sequences(spark, base_dir, keep=["line"])), ["item"])
+    return co.count_stripes(_sequences(spark, base_dir, keep=["line"]))
 
 
 def normalize_stripes(spark: SparkSession, base_dir: str) -> DataFrame:

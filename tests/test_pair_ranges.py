@@ -54,7 +54,7 @@ def test_pairs_are_counted_in_pieces(monkeypatch):
     assert {(a, b): n for a, b, n in got} == dict(brute.pair_counts(SEQUENCES)) and len({r[:2] for r in got}) == len(got)
 
 
-@pytest.mark.parametrize("name", ["pair_report", "stripe_report", "normalize_stripes", "word_cooccurrence_stripes"])
+@pytest.mark.parametrize("name", ["merge_stripes", "pair_report", "stripe_report", "normalize_stripes", "word_cooccurrence_stripes"])
 def test_results_need_no_shuffle_of_pairs(spark, data_dir, name):
     exchanges = _exchanges(getattr(queries, name)(spark, f"{data_dir}/sf0.001"))
     assert exchanges and not [e for e in exchanges if "rangepartitioning" in e or "item#" in e or "neighbor#" in e]
