@@ -341,7 +341,7 @@ def stripe_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_following_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per item, its three most frequent neighbors (ties by neighbor text), with
     counts, frequencies and rank."""
-    freqs = co.pair_frequencies(_sequences(spark, base_dir, keep=["line"]))
+    freqs = co.pair_frequencies(_sequences(spark, base_dir, keep=["line"]), encode=False)
     return co.top_neighbors(freqs, TOP_K)
 
 
