@@ -74,3 +74,13 @@ def test_frequent_pairs_are_exact(sequences):
     found = frequent.frequent_pairs(sequences, share=0.004)
     assert sorted(rows(found)) == sorted((a, b, n, total) for (a, b), n in expected.items() if n >= total * 0.004)
     assert not [e for e in _exchanges(found) if "neighbor#" in e]
+
+
+def test_pair_job_writes_its_report_in_order(spark, monkeypatch):
+    monkeypatch.setattr(co, "LEAST_PAIRS", 500)
+    lines = spark.createDataFrame([(" ".join(s),) for s in SEQUENCES if s], "line string")
+    out = new_work_dir(spark, "pair_job")
+    jobs.pair_frequency_job(lines, out)
+    text = [r.value for r in spark.read.text(f"{out}/text").selectExpr("value", "_metadata.file_name f", "monotonically_increasing_id() i").orderBy("f", "i").collect()]
+    expected = brute.frequencies([s for s in SEQUENCES if s])
+    assert text == [f"({a}, {b})\t{expected[a, b][2]}" for a, b in sorted(expected, key=lambda p: (p[0].encode(), p[1].encode()))]
