@@ -348,8 +348,7 @@ def top_following_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def pair_counts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored co-occurrence counts, merged one source batch at a time."""
     store = UpsertStore(spark, new_work_dir(spark, "pair_counts"), ["item", "neighbor"], ["n"])
-    _merge_in_runs(store, _sequences(spark, base_dir, keep=["source"]), "source",
-                   lambda new: co.pair_counts(new, keys=["source"]))
+    _merge_in_runs(store, _sequences(spark, base_dir, keep=["source"]), "source", co.pair_counts, summed=True)
     return store.table()
 
 
@@ -464,10 +463,12 @@ def quarterly_bootstrap_present(spark: SparkSession, base_dir: str) -> DataFrame
 # ---------------------------------------------------------------- helpers
 
 def _merge_in_runs(store: UpsertStore, raw: DataFrame, batch_col: str,
-                   prepare: Callable[[DataFrame], DataFrame]) -> None:
+                   prepare: Callable[[DataFrame], DataFrame], summed: bool = False) -> None:
     """Merge like arriving data: the first batch alone, then everything, then the first batch
-    again (a no-op, which the ledger guarantees). Only raw rows of new batches are prepared."""
+    again (a no-op, which the ledger guarantees). Only raw rows of new batches are prepared.
+    With ``summed``, ``prepare`` gives one row per key for all new batches together."""
     first = raw.agg(F.min(batch_col)).head()[0]
     one = raw.filter(F.col(batch_col) == F.lit(first))
     for arrived in (one, raw, one):
-        store.merge(prepare(store.unmerged(arrived, batch_col)), batch_col)
+        new = store.unmerged(arrived, batch_col)
+        store.merge(prepare(new), batch_col, batches=new.select(batch_col) if summed else None)

@@ -78,23 +78,30 @@ class UpsertStore:
         merged = self.spark.read.parquet(f"{folder}/batches").select(F.col("batch").alias("_merged"))
         return rows.join(merged, F.col(batch_col).cast("string") == F.col("_merged"), "left_anti")
 
-    def merge(self, rows: DataFrame, batch_col: str) -> bool:
+    def merge(self, rows: DataFrame, batch_col: str, batches: DataFrame | None = None) -> bool:
         """Merge every batch of ``rows`` that is not merged yet.
 
         ``rows`` holds ``batch_col``, the key columns and the measure columns, one row
         per input record (or per partial sum). A null key is a key like any other; a null
         batch fails the job, as it could not be told from one merged before. Returns False
         when there was nothing new. A first merge without rows stores an empty table.
+
+        Where a key occurs in many batches, ``rows`` may instead hold each key once, summed over
+        new batches only (see :meth:`unmerged`), and no ``batch_col``. ``batches`` then names these.
         """
         version, folder, buckets = self._latest()
         batch = F.coalesce(F.col(batch_col).cast("string"),
                            F.raise_error(F.lit(f"null in the batch column {batch_col}")))
-        pending = self.unmerged(rows.withColumn("batch", batch), "batch")
         target = f"{self.path}/versions/v={version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        # The new batches, summed per batch and key, are computed once and staged; the
-        # buckets and the batch names are both derived from the staged sums.
-        sums = [F.sum(m).alias(m) for m in self.measures]
-        staged = materialize(pending.groupBy("batch", *self.keys).agg(*sums), f"{target}/staged")
+        # The new sums are computed once and staged; the buckets are derived from the staged sums.
+        if batches is None:
+            pending = self.unmerged(rows.withColumn("batch", batch), "batch")
+            sums = [F.sum(m).alias(m) for m in self.measures]
+            staged = materialize(pending.groupBy("batch", *self.keys).agg(*sums), f"{target}/staged")
+            names = staged.select("batch").distinct()
+        else:
+            names = materialize(batches.select(batch.alias("batch")).distinct(), f"{target}/names")
+            staged = materialize(rows.select(*self.keys, *self.measures), f"{target}/staged")
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
         touched = [b for b, in staged.select(bucket).distinct().collect()]
         if folder and not touched:
@@ -103,10 +110,9 @@ class UpsertStore:
         if touched:
             self._rewrite(staged, bucket, [manifest[b] for b in touched if b in manifest], f"{target}/table")
             manifest |= {b: f"{target}/table/bucket={b}" for b in touched}
-        batches = staged.select("batch").distinct()
         if folder:
-            batches = batches.unionByName(self.spark.read.parquet(f"{folder}/batches"))
-        batches.write.parquet(f"{target}/batches")
+            names = names.unionByName(self.spark.read.parquet(f"{folder}/batches"))
+        names.write.parquet(f"{target}/batches")
         self._write_rows(list(manifest.items()), MANIFEST_SCHEMA, f"{target}/manifest")
         self._write_rows([(version + 1, target, buckets)], LEDGER_SCHEMA, self.ledger_path)
         return bool(touched)

@@ -84,3 +84,12 @@ def test_pair_job_writes_its_report_in_order(spark, monkeypatch):
     text = [r.value for r in spark.read.text(f"{out}/text").selectExpr("value", "_metadata.file_name f", "monotonically_increasing_id() i").orderBy("f", "i").collect()]
     expected = brute.frequencies([s for s in SEQUENCES if s])
     assert text == [f"({a}, {b})\t{expected[a, b][2]}" for a, b in sorted(expected, key=lambda p: (p[0].encode(), p[1].encode()))]
+
+
+def test_store_keeps_sums_over_batches_and_their_names(spark):
+    store = UpsertStore(spark, new_work_dir(spark, "store"), ["k"], ["n"], buckets=4)
+    sums = spark.createDataFrame([("a", 3), ("b", 1)], "k string, n bigint")
+    names = spark.createDataFrame([("x",), ("y",), ("x",)], "batch string")
+    assert store.merge(sums, "batch", names) and store.merge(sums, "batch", names.selectExpr("concat(batch, '2') batch"))
+    assert sorted(rows(store.table())) == [("a", 6), ("b", 2)]
+    assert rows(store.unmerged(spark.createDataFrame([("x",), ("y2",), ("z",)], "batch string"), "batch")) == [("z",)]
