@@ -116,6 +116,25 @@ def test_next_items_are_those_with_the_highest_mean_frequency(spark):
     assert rows(suggestions.next_items(df.limit(0), "record_id")) == []
 
 
+def test_records_see_only_their_best_items_as_rows(spark, monkeypatch):
+    """Long records of items with many neighbors give few rows, also when many tasks share the neighbors."""
+    monkeypatch.setattr(suggestions, "PAIRS", 2000)
+    lines = [[f"i{(7 * r + j * j) % 211}" for j in range(60)] for r in range(80)]
+    df = spark.createDataFrame(list(enumerate(lines)), "record_id long, items array<string>")
+    found = suggestions.next_items(df, "record_id")
+    assert "MapInArrow best" in found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    freqs = {pair: freq for pair, (_, _, freq) in brute.frequencies(lines).items()}
+    got = {}
+    for r, rank, item, score in sorted(rows(found)):
+        got.setdefault(r, []).append((item, round(score, 9)))
+    for r, line in enumerate(lines):
+        own = set(line)
+        scores = {b: sum(freqs.get((a, b), 0) for a in own) / len(own) for b in {b for _, b in freqs} - own}
+        best = sorted((b for b in scores if scores[b] > 0), key=lambda b: (-round(scores[b], 12), b))[:5]
+        assert got[r] == [(b, round(scores[b], 9)) for b in best]
+
+
 def test_forecasts_beat_last_year_and_ignore_held_out_readings(spark):
     rng = random.Random(9)
     season = [10, 6, 3, 8]
