@@ -60,6 +60,14 @@ def test_results_need_no_shuffle_of_pairs(spark, data_dir, name):
     assert exchanges and not [e for e in exchanges if "rangepartitioning" in e or "item#" in e or "neighbor#" in e]
 
 
+def test_pairs_of_events_are_neither_joined_nor_shuffled(spark):
+    events = spark.createDataFrame([(r, k, x) for r, s in enumerate(SEQUENCES) for k, x in enumerate(s)], "record int, pos int, item string")
+    found = co.pair_frequencies_from_events(events, ["record"], ["pos"], encode=False)
+    assert {r[:2]: r[2:] for r in rows(found)} == brute.frequencies(SEQUENCES)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert not [e for e in _exchanges(found) if "item#" in e or "neighbor#" in e]
+
+
 def test_top_neighbors_shuffle_only_the_best(spark):
     freqs = spark.createDataFrame([("a", f"b{k:03}", k % 7, k % 7 / 10) for k in range(500)] + [("c", "a", 1, 1.0)],
                                   "item string, neighbor string, n bigint, freq double").coalesce(1)
