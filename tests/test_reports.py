@@ -65,6 +65,17 @@ def test_page_importance_solves_its_equation(spark):
     assert rows(visits.page_importance(pages.limit(0), moves.limit(0))) == []
 
 
+def test_page_importance_steps_work_on_codes(spark, monkeypatch):
+    """Long paths are not written or shuffled again in every step."""
+    written = []
+    keep = visits.materialize
+    monkeypatch.setattr(visits, "materialize", lambda df, path: written.append(df) or keep(df, path))
+    moves = spark.createDataFrame([("/a", "/b", 1.0), ("/b", "/a", 0.5), ("/b", "/c", 0.5)], "item string, neighbor string, freq double")
+    found = dict(rows(visits.page_importance(spark.createDataFrame([("/a",), ("/b",), ("/c",)], "path string"), moves)))
+    assert sorted(found) == ["/a", "/b", "/c"] and sum(found.values()) == pytest.approx(3, rel=0.001)
+    assert len(written) > 2 and not [c for df in written for c, kind in df.dtypes if kind == "string"]
+
+
 def test_log_means_from_files(spark):
     folder = tempfile.mkdtemp(prefix="logs-")
     for name, text in {"a": "h x 1\nh x 1\r\nh x 4\r", "b": "a\tb - 7  \nh x -\n\n"}.items():
