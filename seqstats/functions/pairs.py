@@ -66,9 +66,12 @@ def _dealt(lists: pa.ListArray, owner: Owner) -> Iterator[pa.RecordBatch]:
     for part in np.unique(key // n):
         here = slice(*np.searchsorted(key, [part * n, (part + 1) * n]))
         sent = codes[_spans(first[here], size[here])]
-        used = np.zeros(len(items), np.int32)
-        used[sent] = 1
-        flat = pa.DictionaryArray.from_arrays((np.cumsum(used, dtype=np.int32) - 1)[sent], items.take(pa.array(np.flatnonzero(used))))
+        # Short numbers, the smallest for the most frequent items, compress best.
+        times = np.bincount(sent, minlength=len(items))
+        used = np.argsort(-times, kind="stable")[:np.count_nonzero(times)]
+        place = np.zeros(len(items), np.min_scalar_type(len(used)))
+        place[used] = np.arange(len(used))
+        flat = pa.DictionaryArray.from_arrays(pa.array(place[sent]), items.take(pa.array(used)))
         offsets = np.concatenate([[0], np.cumsum(size[here])]).astype(np.int32)
         data = pa.record_batch({"items": pa.ListArray.from_arrays(pa.array(offsets), flat)})
         sink = pa.BufferOutputStream()

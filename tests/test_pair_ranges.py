@@ -5,6 +5,7 @@ import random
 import brute
 import pytest
 from conftest import rows
+from pyspark.sql import functions as F
 from seqstats.functions import pairs
 from seqstats.operators import cooccurrence as co
 from seqstats.operators import frequent
@@ -36,6 +37,19 @@ def test_many_ranges_give_all_pairs_in_order(sequences):
     assert [r[:2] for r in found] == sorted((r[:2] for r in found), key=lambda p: (p[0].encode(), p[1].encode()))
 
 
+def test_more_pairs_need_no_more_copies_of_the_sequences(spark, monkeypatch):
+    monkeypatch.setattr(co, "LEAST_PAIRS", 100)
+    monkeypatch.setattr(co, "PAIRS", 100)
+    sequences = [[f"i{RANDOM.randint(0, 400)}" for _ in range(40)] for _ in range(40)]
+    df = spark.createDataFrame([(s,) for s in sequences], "items array<string>").cache()
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    assert len(co._ranges(df, "items")) > 2 * tasks
+    found = rows(co.pair_frequencies(df, encode=False).withColumn("task", F.spark_partition_id()))
+    assert {(a, b): (n, total, freq) for a, b, n, total, freq, _ in found} == brute.frequencies(sequences)
+    assert [r[:2] for r in found] == sorted(r[:2] for r in found)
+    assert len({r[-1] for r in found}) <= tasks
+
+
 def test_groups_with_many_pairs_are_split(sequences):
     found = rows(co.count_stripes(sequences, keys=["source"]))
     assert len({r[:2] for r in found}) == len(found)
