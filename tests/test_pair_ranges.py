@@ -7,6 +7,7 @@ import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 from seqstats.functions import pairs
+from seqstats.functions.render import stripe_text
 from seqstats.operators import cooccurrence as co
 from seqstats.operators import frequent
 from seqstats.plans import jobs, queries
@@ -58,6 +59,16 @@ def test_groups_with_many_pairs_are_split(sequences):
         assert got == dict(brute.pair_counts(SEQUENCES[k::3]))
 
 
+def test_stripe_job_writes_its_report_compressed(spark):
+    lines = spark.createDataFrame([(" ".join(s),) for s in SEQUENCES if s], "line string")
+    out = new_work_dir(spark, "stripe_job")
+    table = jobs.stripe_frequency_job(lines, out)
+    text = rows(spark.read.text(f"{out}/text").select("value", "_metadata.file_name"))
+    assert all(name.endswith(".txt.gz") for _, name in text)
+    expected = table.select("item", stripe_text(F.col("stripe")))
+    assert sorted(line for line, _ in text) == sorted(f"{item}\t{stripe}" for item, stripe in rows(expected))
+
+
 def test_pairs_are_counted_in_pieces(monkeypatch):
     monkeypatch.setattr(pairs, "CHUNK", 7)
     monkeypatch.setattr(pairs, "ROWS", 5)
