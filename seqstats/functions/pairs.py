@@ -173,9 +173,12 @@ class PairCounter:
                                    "n": pa.array(n[k:k + ROWS]), "total": pa.array(total[k:k + ROWS])})
 
     def stripes(self, frequencies: bool) -> Iterator[pa.RecordBatch]:
-        """``item, stripe`` in order: the item's neighbors, in order, with their counts or with
-        these divided by their sum."""
+        """``item, stripe`` in order: the item's neighbors with their counts or with these divided
+        by their sum. The most frequent come first, then neighbors are in order: equal numbers that
+        stand together take next to no space in a file, and most pairs occur once."""
         items, pairs, n = self._sorted()
+        by = np.lexsort((-n, pairs >> 32))
+        pairs, n = pairs[by], n[by]
         first, size = _summed(pairs >> 32)
         ends = np.cumsum(size)
         if frequencies and len(n):

@@ -203,7 +203,8 @@ def _counted_by_key(df: DataFrame, items: str, keys: list[str], result: str,
             yield pa.record_batch(named | dict(zip(batch.schema.names, batch.columns)))
 
     schema = "".join(f"`{k}` {df.schema[k].dataType.simpleString()}, " for k in keys)
-    return dealt.groupBy(*keys, "_parts", "_part").applyInArrow(count_group, schema + result)
+    # The sequences are small beside their pairs, so by size alone they would end up in very few tasks.
+    return dealt.repartition(_tasks(df), *keys, "_part").groupBy(*keys, "_parts", "_part").applyInArrow(count_group, schema + result)
 
 
 def _item_type(df: DataFrame, items: str) -> str:
@@ -397,7 +398,7 @@ def pairs_to_stripes(counts: DataFrame, keys: list[str] | None = None) -> DataFr
 
 def stripe_frequencies(df: DataFrame, items: str = "items",
                        keys: list[str] | None = None, encode: bool = True) -> DataFrame:
-    """Relative frequency as stripes: one neighbor -> frequency map per item, its entries in order.
+    """Relative frequency as stripes: one neighbor -> frequency map per item, its most frequent entries first.
 
     The maps are built where the pairs are counted, so pairs never become rows. Items are coded
     only to be sent, so ``encode`` makes no difference here.

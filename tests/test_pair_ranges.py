@@ -59,6 +59,15 @@ def test_groups_with_many_pairs_are_split(sequences):
         assert got == dict(brute.pair_counts(SEQUENCES[k::3]))
 
 
+def test_groups_are_spread_over_tasks_and_equal_numbers_stand_together(spark):
+    df = spark.createDataFrame([(f"s{k}", s) for k, s in enumerate(SEQUENCES)], "source string, items array<string>")
+    stripes = co.stripe_frequencies(df, keys=["source"])
+    found = rows(stripes.select(F.map_entries("stripe"), F.spark_partition_id()))
+    assert len({task for _, task in found}) > 3
+    for entries, _ in found:
+        assert entries == sorted(entries, key=lambda e: (-e[1], e[0].encode()))
+
+
 def test_stripe_job_writes_its_report_compressed(spark):
     lines = spark.createDataFrame([(" ".join(s),) for s in SEQUENCES if s], "line string")
     out = new_work_dir(spark, "stripe_job")
